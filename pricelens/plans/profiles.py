@@ -103,9 +103,9 @@ WHERE CAST(NULLIF(sale_price_local, 'None') AS DECIMAL(18,4)) > CAST(NULLIF(pric
 ZERO_OR_NULL_PRICE_COUNT_SQL = """SELECT count(*) AS n_rows FROM price_snapshots
 WHERE price_local IS NULL OR CAST(NULLIF(price_local, 'None') AS DECIMAL(18,4)) = 0"""
 
-_HEADER_COLUMNS_SQL = """SELECT lower(regexp_replace(file_name, '\\.[cC][sS][vV]$', '')) AS table_name,
+_HEADER_COLUMNS_SQL = """SELECT lower(regexp_replace(file_name, '\\.csv$', '')) AS table_name,
   unnest(string_split(regexp_replace(header, '\\s+$', ''), ',')) AS column_name
-FROM feed_files WHERE lower(file_name) LIKE '%.csv'"""
+FROM feed_files WHERE file_name LIKE '%.csv'"""
 
 SCHEMA_MATRIX_SQL = f"SELECT column_name, table_name, 'string' AS data_type FROM ({_HEADER_COLUMNS_SQL})"
 

@@ -16,7 +16,7 @@ CATALOG_SCHEMA = T.StructType([
 
 def table_name_of(file_name):
     """Raw table name of a delivered file: the name without '.csv', lower-cased."""
-    return F.lower(F.regexp_replace(file_name, r"(?i)\.csv$", ""))
+    return F.lower(F.regexp_replace(file_name, r"\.csv$", ""))
 
 
 def header_fields(header):
@@ -30,7 +30,7 @@ def header_columns(feed_files: DataFrame) -> DataFrame:
     Every raw column is text, so the type is 'string'.  This runs as a Spark
     job over the delivery log, so it grows with the number of files.
     """
-    files = feed_files.where(F.lower(F.col("file_name")).endswith(".csv"))
+    files = feed_files.where(F.col("file_name").endswith(".csv"))
     return files.select(table_name_of(F.col("file_name")).alias("table_name"),
                         F.posexplode(header_fields(F.col("header"))).alias("position", "column_name")
                         ).select("table_name", "column_name", F.lit("string").alias("data_type"),
