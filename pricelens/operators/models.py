@@ -29,7 +29,13 @@ STG_TIES = DEDUP_TIES + ["price_id"]
 
 def stg_prices(raw: DataFrame, rates: DataFrame, cap: int = PRICE_CAP,
                sentinel: str = PRICE_SENTINEL) -> DataFrame:
-    """One clean staging row per (snapshot day, market, SKU), priced in USD.
+    """One clean staging row per (snapshot day, market, SKU), priced in USD."""
+    return stg_prices_with_segment(raw, rates, cap, sentinel).select(*STG_COLUMNS)
+
+
+def stg_prices_with_segment(raw: DataFrame, rates: DataFrame, cap: int = PRICE_CAP,
+                            sentinel: str = PRICE_SENTINEL) -> DataFrame:
+    """Staging rows plus the trimmed ``gender_segment`` the rule breaks ties on.
 
     Steps, in order: cap filter on the raw text, hashed raw key, typing,
     de-duplication by the staging rule, effective price and gender label,
@@ -47,7 +53,7 @@ def stg_prices(raw: DataFrame, rates: DataFrame, cap: int = PRICE_CAP,
                            effective_price(F.col("price_local"), F.col("sale_price_local")))
                .withColumn("gender", normalize_gender(F.col("gender_segment"))))
     priced = add_usd_prices(fx_lookup_join(winners, rates))
-    return priced.select(*STG_COLUMNS)
+    return priced.select(*STG_COLUMNS, "gender_segment")
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
