@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pricelens import functions as fn
 from pricelens.operators import cleaning, currency, models
 from pricelens.schema import RAW_COLUMNS
-from pricelens.session import storage_root
+from pricelens.session import fresh_folder
+from pricelens.sources.tables import materialize_table
 from pricelens.sources.tables import read_table
 
 
@@ -31,17 +32,18 @@ def stg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_stg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging computed once and checkpointed to the shared storage folder.
+    """Staging computed once and stored as a Parquet table in the shared folder.
 
-    The fact and both dimensions all read staging; without the checkpoint
-    each would rerun the scan, sort and de-duplication of the raw rows.
+    The fact and both dimensions all read staging; without storing it
+    each would rerun the scan, sort and de-duplication of the raw rows.  The
+    stored table also cuts lineage: a lost executor re-reads it instead of
+    recomputing staging.
     """
-    storage_root(spark)
-    return stg(spark, data_dir).checkpoint(eager=True)
+    return materialize_table(stg(spark, data_dir), fresh_folder(spark, "stg-prices"))
 
 
 def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staging and the three marts, all over one checkpoint of staging."""
+    """Staging and the three marts, all over one stored copy of staging."""
     s = stored_stg(spark, data_dir)
     return {"stg_prices": s, "dim_product": models.dim_product(s),
             "dim_geography": models.dim_geography(s), "fct_daily_prices": models.fct_daily_prices(s)}
