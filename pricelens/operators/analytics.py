@@ -125,11 +125,13 @@ def top_gender(wide: DataFrame) -> DataFrame:
                 .limit(1))
 
 
-def row_sample(wide: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows by (date_day, country_code, sku), NULLs first."""
-    return wide.orderBy(F.col("date_day").asc_nulls_first(),
-                        F.col("country_code").asc_nulls_first(),
-                        F.col("sku").asc_nulls_first()).limit(n)
+def row_sample(wide: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
+    """A preview: the first ``n`` rows in ``order`` (default the frame's key), NULLs first.
+
+    Planned as a top-k (each task keeps its best ``n`` rows), never a full sort.
+    """
+    order = order or ["date_day", "country_code", "sku"]
+    return wide.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
 # grouping_id() of each grouping set below, with the grouping columns

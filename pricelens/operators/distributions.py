@@ -2,7 +2,8 @@
 
 Both take a frame with a non-NULL double column ``v``.  Range, count and
 spread come from one small aggregate and are inlined as constants, so no
-join with a one-row statistics table is needed.
+join with a one-row statistics table is needed.  The grid of either is a
+handful of rows (bins, or density points) joined to per-bin results.
 """
 
 from __future__ import annotations
@@ -70,30 +71,51 @@ def histogram(values: DataFrame, bins: int | None = None) -> DataFrame:
                 .orderBy("bin"))
 
 
+def _kernel_sums(grid, inv_h: float, chunk: int = 4096):
+    """Per-task partial sums of c * exp(-((x - v) * inv_h)^2 / 2) at every grid x.
+
+    Runs on Arrow batches of (v, c) rows; yields one row per grid point, so
+    a task emits ``len(grid)`` rows however many values it holds.
+    """
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+        xs = np.asarray(grid, dtype="float64")
+        acc = np.zeros(len(xs))
+        for pdf in batches:
+            v = pdf["v"].to_numpy(dtype="float64")
+            c = pdf["c"].to_numpy(dtype="float64")
+            for lo in range(0, len(v), chunk):
+                z = (xs[:, None] - v[None, lo:lo + chunk]) * inv_h
+                acc += (np.exp(-0.5 * z * z) * c[None, lo:lo + chunk]).sum(axis=1)
+        yield pd.DataFrame({"i": np.arange(len(xs), dtype="int32"), "s": acc})
+    return partial
+
+
 def gaussian_kde(values: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced x from min to max.
 
     Bandwidth by Scott's rule, h = s * n^(-1/5) with s the sample standard
-    deviation.  Values are counted first (prices repeat heavily), then one
-    aggregate sums every grid point's kernel at once: one column per point,
-    partially aggregated per task, so no value-by-point pairs are formed.
+    deviation.  Values are counted first (prices repeat heavily) and
+    partitioned by Spark; each task adds up the kernels of its values at all
+    grid points with NumPy on Arrow batches, and a Spark aggregate sums the
+    per-task partial results.  No value-by-point rows are formed.
     """
     spark = values.sparkSession
     stats = _summary(values, spread=True)
     n, lo, hi, s = stats["n"], stats["lo"], stats["hi"], stats["s"]
-    step = (hi - lo) / (points - 1) if n else 0.0
-    xs = [lo + i * step for i in range(points - 1)] + [hi] if n else []
-    h = s * n ** -0.2 if s else None
-    if not xs:
+    if not n:
         return spark.createDataFrame([], "x double, density double")
+    step = (hi - lo) / (points - 1)
+    xs = [lo + i * step for i in range(points - 1)] + [hi]
+    h = s * n ** -0.2 if s else None
     if not h:
         return spark.createDataFrame([(x, None) for x in xs], "x double, density double")
     counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    inv_h = 1.0 / h
-    sums = counted.agg(*[
-        F.sum(F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.lit(x) - F.col("v")) * F.lit(inv_h), 2)))
-        .alias(f"d{i}") for i, x in enumerate(xs)])
+    sums = (counted.mapInPandas(_kernel_sums(xs, 1.0 / h), "i int, s double")
+                   .groupBy("i").agg(F.sum("s").alias("s")))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return sums.select(F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-        for i, x in enumerate(xs)])).alias("r")).select("r.x", "r.density")
+    grid = spark.createDataFrame(list(enumerate(xs)), "i int, x double")
+    return (grid.join(sums, "i", "left")
+                .select("x", (F.coalesce(F.col("s"), F.lit(0.0)) * F.lit(norm)).alias("density"))
+                .orderBy("x"))

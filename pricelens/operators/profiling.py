@@ -83,6 +83,16 @@ def schema_matrix(columns: DataFrame) -> DataFrame:
     return columns.select("column_name", "table_name", "data_type")
 
 
+def schema_pivot(columns: DataFrame, tables: list[str]) -> DataFrame:
+    """The catalog as a matrix: one row per column name, one type column per table.
+
+    ``tables`` names the pivot columns explicitly, so no extra pass is needed
+    to discover them; a table lacking a column shows NULL.
+    """
+    return (columns.groupBy("column_name").pivot("table_name", tables)
+                   .agg(F.first("data_type")).orderBy("column_name"))
+
+
 def schema_drift(columns: DataFrame) -> DataFrame:
     """Columns missing from some tables, with the number of tables lacking each.
 

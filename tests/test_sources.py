@@ -97,3 +97,22 @@ def test_rate_file_round_trip_is_exact(spark, scratch):
     path = os.path.join(scratch, "usd_rates.csv")
     fx.write_rate_table(rates, path)
     assert sorted(fx.load_rate_table(spark, path).collect()) == sorted(rates.collect())
+
+
+def test_empty_file_gives_no_rows(spark, scratch):
+    _write(scratch, "empty.csv", "")
+    _write(scratch, "one.csv", "sku\nA\n")
+    rows = rc.read_raw_csv(spark, scratch, ["sku"]).collect()
+    assert [tuple(r) for r in rows] == [("one.csv", "A")]
+
+
+def test_schema_pivot_and_drift(spark):
+    from pricelens.operators.profiling import schema_drift, schema_pivot
+    cols = spark.createDataFrame(
+        [("t1", "sku", "string", 1), ("t1", "sale_price_local", "string", 2),
+         ("t2", "sku", "string", 1), ("t2", "sale_price_local", "string", 2), ("t3", "sku", "string", 1)],
+        "table_name string, column_name string, data_type string, position int")
+    assert [tuple(r) for r in schema_drift(cols).collect()] == [("sale_price_local", 1)]
+    wide = schema_pivot(cols, ["t1", "t2", "t3"]).collect()
+    assert [tuple(r) for r in wide] == [("sale_price_local", "string", "string", None),
+                                        ("sku", "string", "string", "string")]
