@@ -52,9 +52,14 @@ def store_models(models: dict[str, DataFrame], folder: str) -> dict[str, DataFra
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store staging and the marts, then run the 19 declared checks on them."""
-    stored = store_models(marts(spark, data_dir), fresh_folder(spark, "quality-report"))
-    return q.quality_report(stored["stg_prices"], stored["dim_product"], stored["dim_geography"],
+    """Store staging and the marts, then run the 19 declared checks on them.
+
+    Staging is already stored by ``marts``; only the three marts are written here.
+    """
+    built = marts(spark, data_dir)
+    stored = store_models({k: v for k, v in built.items() if k != "stg_prices"},
+                          fresh_folder(spark, "quality-report"))
+    return q.quality_report(built["stg_prices"], stored["dim_product"], stored["dim_geography"],
                             stored["fct_daily_prices"])
 
 
