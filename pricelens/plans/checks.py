@@ -1,4 +1,4 @@
-"""Data-quality check jobs, with reference SQL."""
+"""Data-quality check jobs, with result SQL."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                             stored["fct_daily_prices"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 CHECK_UNIQUE_SQL = f"""SELECT price_id, count(*) AS n_rows FROM (
   SELECT {sk_sql('snapshot_date', 'country_code', 'sku')} AS price_id FROM price_snapshots)

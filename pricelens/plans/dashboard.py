@@ -1,4 +1,4 @@
-"""Dashboard jobs over the star-join frame, with reference SQL."""
+"""Dashboard jobs over the star-join frame, with result SQL."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.dashboard_kpis(wide(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 MARKET_COMPARISON_SQL = with_star_schema("""SELECT country_code,
   avg(effective_price_usd) AS avg_effective_price_usd

@@ -1,4 +1,4 @@
-"""Jobs for the cleaning steps and the warehouse models, with reference SQL.
+"""Jobs for the cleaning steps and the warehouse models, with result SQL.
 
 The ``*_SQL`` constants state the same results in plain SQL over the input
 tables (as views named after them); the tests run them in DuckDB and
@@ -153,7 +153,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide(spark, data_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _NULL = "'_dbt_utils_surrogate_key_null_'"
 

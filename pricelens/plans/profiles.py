@@ -1,12 +1,11 @@
-"""Profiling jobs over the raw feed tables, with reference SQL."""
+"""Profiling jobs over the raw feed tables, with result SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.operators import profiling as pr
-from pricelens.plans.models import raw_prices, sk_sql
+from pricelens.plans.models import raw_prices
 from pricelens.sources.catalog import header_columns
 from pricelens.sources.tables import read_table
 
@@ -66,7 +65,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.schema_drift(header_columns(read_table(spark, data_dir, "feed_files")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 CATEGORY_FREQUENCY_SQL = """SELECT category, count(*) AS n_rows FROM price_snapshots
 WHERE category IS NOT NULL GROUP BY category ORDER BY n_rows DESC, category ASC"""

@@ -1,4 +1,4 @@
-"""Dashboard queries against their reference SQL, on the small and odd tables."""
+"""Dashboard queries against their result SQL, on the small and odd tables."""
 
 import pytest
 

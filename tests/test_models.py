@@ -1,4 +1,4 @@
-"""Cleaning steps and warehouse models against their reference SQL."""
+"""Cleaning steps and warehouse models against their result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Profiling and quality jobs against their reference SQL."""
+"""Profiling and quality jobs against their result SQL."""
 
 import pytest
 
