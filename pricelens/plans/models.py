@@ -50,10 +50,23 @@ def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard frame built from the raw tables of ``data_dir``."""
     m = marts(spark, data_dir)
     return models.star_join(m["fct_daily_prices"], m["dim_product"], m["dim_geography"])
 
 
+def stored_wide(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The dashboard frame over the marts a refresh stored under ``warehouse``.
+
+    This is the serving path: dashboards read the stored, day-partitioned
+    fact, so a filter on ``date_day`` prunes whole days before any join.
+    """
+    w = warehouse.rstrip("/")
+    return models.star_join(spark.read.parquet(f"{w}/fct_daily_prices"),
+                            spark.read.parquet(f"{w}/dim_product"),
+                            spark.read.parquet(f"{w}/dim_geography"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,6 @@ def catalog_columns(spark: SparkSession, database: str, like: str = "*") -> Data
     """
     rows = []
     for t in spark.catalog.listTables(database, like):
-        for i, c in enumerate(spark.catalog.listColumns(t.name, database)):
+        for i, c in enumerate(spark.catalog.listColumns(f"{database}.{t.name}")):
             rows.append((t.name, c.name, c.dataType, i + 1))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)

@@ -35,3 +35,14 @@ def test_stored_fact_prunes_days(spark, small_dir, scratch):
     assert "PartitionFilters: [isnotnull(date_day" in _plan(q)
     dirs = [d for d in os.listdir(path) if d.startswith("date_day=")]
     assert len(dirs) == fact.select("date_day").distinct().count()
+
+
+def test_stored_warehouse_serves_the_same_frame(spark, small_dir, scratch):
+    from pricelens.plans import warehouse
+    from pricelens.plans.models import stored_wide, wide
+    out = os.path.join(scratch, "wh")
+    warehouse.build_and_store(spark, raw_prices(spark, small_dir), usd_rates(spark, small_dir), out).collect()
+    served, built = stored_wide(spark, out), wide(spark, small_dir)
+    assert served.exceptAll(built).count() == 0 and built.exceptAll(served).count() == 0
+    day = served.agg(F.max("date_day")).first()[0]
+    assert "PartitionFilters" in _plan(served.where(F.col("date_day") == F.lit(day)))

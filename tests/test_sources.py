@@ -116,3 +116,17 @@ def test_schema_pivot_and_drift(spark):
     wide = schema_pivot(cols, ["t1", "t2", "t3"]).collect()
     assert [tuple(r) for r in wide] == [("sale_price_local", "string", "string", None),
                                         ("sku", "string", "string", "string")]
+
+
+def test_glob_ingest_and_catalog_listing(spark, scratch):
+    from pricelens.sources.catalog import catalog_columns
+    _write(scratch, "a.csv", "sku,currency\nA,USD\n")
+    _write(scratch, "b.csv", "currency,sku,record_source\nEUR,B,x\n")
+    table = rc.ingest_glob(spark, os.path.join(scratch, "*.csv"), os.path.join(scratch, "t"),
+                           ["sku", "currency", "record_source"])
+    assert sorted(tuple(r) for r in table.collect()) == [("A", "USD", None), ("B", "EUR", "x")]
+    rc.ingest_folder(spark, scratch, "raw_catalog_test", os.path.join(scratch, "db"))
+    cols = catalog_columns(spark, "raw_catalog_test")
+    got = sorted((r.table_name, r.column_name, r.data_type) for r in cols.collect())
+    assert got == [("a", "currency", "string"), ("a", "sku", "string"),
+                   ("b", "currency", "string"), ("b", "record_source", "string"), ("b", "sku", "string")]
