@@ -15,7 +15,7 @@ from pricelens import functions as fn
 from pricelens.operators import cleaning, currency, models
 from pricelens.schema import RAW_COLUMNS
 from pricelens.session import fresh_folder
-from pricelens.sources.tables import materialize_table
+from pricelens.sources.tables import materialize_table, save_bucketed
 from pricelens.sources.tables import read_table
 
 
@@ -55,6 +55,29 @@ def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.star_join(m["fct_daily_prices"], m["dim_product"], m["dim_geography"])
 
 
+def publish_bucketed_marts(spark: SparkSession, m: dict[str, DataFrame], database: str,
+                           buckets: int = 64, location: str | None = None) -> None:
+    """Store the fact and the product dimension bucketed on ``product_key``.
+
+    The fact stays partitioned by day and sorted by its product and market
+    keys within each bucket; the product dimension uses the same buckets, so
+    the largest join of the serving frame needs no shuffle at any size.
+    """
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
+    save_bucketed(m["fct_daily_prices"], f"{database}.fct_daily_prices", buckets, ["product_key"],
+                  ["product_key", "geography_key"], partition="date_day")
+    save_bucketed(m["dim_product"], f"{database}.dim_product", buckets, ["product_key"])
+    m["dim_geography"].write.mode("overwrite").saveAsTable(f"{database}.dim_geography")
+
+
+def bucketed_wide(spark: SparkSession, database: str) -> DataFrame:
+    """The dashboard frame over marts stored by ``publish_bucketed_marts``."""
+    return models.star_join(spark.table(f"{database}.fct_daily_prices"),
+                            spark.table(f"{database}.dim_product"),
+                            spark.table(f"{database}.dim_geography"))
+
+
 def stored_wide(spark: SparkSession, warehouse: str) -> DataFrame:
     """The dashboard frame over the marts a refresh stored under ``warehouse``.
 

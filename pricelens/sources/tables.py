@@ -44,3 +44,18 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition: str = "date
     (out.write.mode("overwrite").partitionBy(partition)
         .option("maxRecordsPerFile", max_records_per_file).parquet(path))
     return df.sparkSession.read.parquet(path)
+
+
+def save_bucketed(df: DataFrame, table: str, buckets: int, by: list[str],
+                  sort_by: list[str] | None = None, partition: str | None = None) -> DataFrame:
+    """Store ``df`` as a catalog table bucketed (and sorted) by ``by``.
+
+    Two tables bucketed the same way on their join key join without a
+    shuffle, which matters once neither side is small enough to broadcast.
+    """
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *by)
+    writer = writer.sortBy(*(sort_by or by))
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)

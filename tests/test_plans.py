@@ -46,3 +46,23 @@ def test_stored_warehouse_serves_the_same_frame(spark, small_dir, scratch):
     assert served.exceptAll(built).count() == 0 and built.exceptAll(served).count() == 0
     day = served.agg(F.max("date_day")).first()[0]
     assert "PartitionFilters" in _plan(served.where(F.col("date_day") == F.lit(day)))
+
+
+def test_bucketed_marts_join_without_shuffling_the_fact(spark, small_dir, scratch):
+    from pricelens.plans.models import bucketed_wide, marts, publish_bucketed_marts, wide
+    m = marts(spark, small_dir)
+    publish_bucketed_marts(spark, m, "serving_test", buckets=8, location=os.path.join(scratch, "db"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        served = bucketed_wide(spark, "serving_test")
+        plan = served._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        # Only the small market dimension and its join side may be shuffled.
+        product_join = plan.split("SortMergeJoin")[-1]
+        assert "Exchange hashpartitioning(product_key" not in product_join
+        built = wide(spark, small_dir)
+        assert served.exceptAll(built).count() == 0 and built.exceptAll(served).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
