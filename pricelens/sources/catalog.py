@@ -40,10 +40,13 @@ def header_columns(feed_files: DataFrame) -> DataFrame:
 def catalog_columns(spark: SparkSession, database: str, like: str = "*") -> DataFrame:
     """The catalog of tables registered in ``database`` whose names match ``like``.
 
-    Reads table metadata only (names and column types), never rows.
+    Reads table metadata only (names and column types), never rows.  Session
+    views, which every database listing includes, are skipped.
     """
     rows = []
     for t in spark.catalog.listTables(database, like):
+        if t.isTemporary:
+            continue
         for i, c in enumerate(spark.catalog.listColumns(f"{database}.{t.name}")):
             rows.append((t.name, c.name, c.dataType, i + 1))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)

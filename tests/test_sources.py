@@ -130,3 +130,11 @@ def test_glob_ingest_and_catalog_listing(spark, scratch):
     got = sorted((r.table_name, r.column_name, r.data_type) for r in cols.collect())
     assert got == [("a", "currency", "string"), ("a", "sku", "string"),
                    ("b", "currency", "string"), ("b", "record_source", "string"), ("b", "sku", "string")]
+
+
+def test_catalog_listing_skips_session_views(spark, scratch):
+    from pricelens.sources.catalog import catalog_columns
+    _write(scratch, "c.csv", "sku\nA\n")
+    rc.ingest_folder(spark, scratch, "raw_view_test", os.path.join(scratch, "db"))
+    spark.range(1).createOrReplaceTempView("a_session_view")
+    assert {r.table_name for r in catalog_columns(spark, "raw_view_test").collect()} == {"c"}
