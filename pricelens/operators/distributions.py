@@ -1,6 +1,6 @@
 """Histogram and kernel density of a numeric column.
 
-Both take a frame with a non-NULL double column ``v``.  Range, count and
+Both read one numeric column, NULLs ignored.  Range, count and
 spread come from one small aggregate and are inlined as constants, so no
 join with a one-row statistics table is needed.  The grid of either is a
 handful of rows (bins, or density points) joined to per-bin results.
@@ -37,12 +37,18 @@ def sturges(n: int) -> int:
     return (n - 1).bit_length() + 1 if n > 1 else 1
 
 
-def histogram(values: DataFrame, bins: int | None = None) -> DataFrame:
-    """Equal-width bin counts over [min, max]: ``bin``, ``low``, ``high``, ``n_values``.
+def _values(df: DataFrame, col: str) -> DataFrame:
+    return df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
 
-    Bin b covers [low, high); the last bin also holds the maximum.  Empty bins
-    are listed with 0.  A constant column gives one bin [min, max].
+
+def histogram(df: DataFrame, bins: int | None = None, col: str = "v") -> DataFrame:
+    """Equal-width bin counts of ``col`` over [min, max]: ``bin``, ``low``, ``high``, ``n_values``.
+
+    NULLs are ignored.  Bin b covers [low, high); the last bin also holds the
+    maximum.  Empty bins are listed with 0.  A constant column gives one bin
+    [min, max].  Without ``bins`` the count follows the Sturges rule.
     """
+    values = _values(df, col)
     spark = values.sparkSession
     stats = _summary(values)
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
@@ -92,15 +98,17 @@ def _kernel_sums(grid, inv_h: float, chunk: int = 4096):
     return partial
 
 
-def gaussian_kde(values: DataFrame, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on ``points`` evenly spaced x from min to max.
+def gaussian_kde(df: DataFrame, points: int = 200, col: str = "v") -> DataFrame:
+    """Gaussian kernel density of ``col`` on ``points`` evenly spaced x from min to max.
 
     Bandwidth by Scott's rule, h = s * n^(-1/5) with s the sample standard
     deviation.  Values are counted first (prices repeat heavily) and
     partitioned by Spark; each task adds up the kernels of its values at all
     grid points with NumPy on Arrow batches, and a Spark aggregate sums the
-    per-task partial results.  No value-by-point rows are formed.
+    per-task partial results.  No value-by-point rows are formed.  NULLs are
+    ignored.
     """
+    values = _values(df, col)
     spark = values.sparkSession
     stats = _summary(values, spread=True)
     n, lo, hi, s = stats["n"], stats["lo"], stats["hi"], stats["s"]

@@ -138,3 +138,10 @@ def test_catalog_listing_skips_session_views(spark, scratch):
     rc.ingest_folder(spark, scratch, "raw_view_test", os.path.join(scratch, "db"))
     spark.range(1).createOrReplaceTempView("a_session_view")
     assert {r.table_name for r in catalog_columns(spark, "raw_view_test").collect()} == {"c"}
+
+
+def test_repeated_currency_in_a_payload_keeps_the_last_quote(spark):
+    import datetime as dt
+    # A made-up response that repeats a currency key.
+    items = [(1, dt.datetime(2025, 3, 1), 200, '{"rates": {"EUR": 0.5, "EUR": 0.8}}')]
+    assert [tuple(r) for r in fx.latest_rates(_payloads(spark, items)).collect()] == [("EUR", 1.25)]
