@@ -22,8 +22,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A JSON payload repeating a currency keeps its last quote, as JSON parsers do.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Streaming state (one winner per snapshot key) lives off-heap in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
