@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from pricelens import functions as fn
 from pricelens.operators import cleaning, currency, models
-from pricelens.schema import RAW_COLUMNS
+from pricelens.schema import FACT_COLUMNS, RAW_COLUMNS
 from pricelens.session import fresh_folder
-from pricelens.sources.tables import materialize_table, save_bucketed
+from pricelens.sources.tables import materialize_table, save_bucketed, write_partitioned_clustered
 from pricelens.sources.tables import read_table
 
 
@@ -170,18 +170,23 @@ def discount_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension (lazy; stored by the warehouse refresh)."""
-    return models.dim_product(stored_stg(spark, data_dir))
+    """The product dimension, stored (replacing any older version) and read back."""
+    out = fresh_folder(spark, "dim-product")
+    return materialize_table(models.dim_product(stored_stg(spark, data_dir)), out)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market dimension (lazy; stored by the warehouse refresh)."""
-    return models.dim_geography(stored_stg(spark, data_dir))
+    """The market dimension, stored (replacing any older version) and read back."""
+    out = fresh_folder(spark, "dim-geography")
+    return materialize_table(models.dim_geography(stored_stg(spark, data_dir)), out)
 
 
 def fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily price fact (lazy; stored partitioned by the warehouse refresh)."""
-    return models.fct_daily_prices(stored_stg(spark, data_dir))
+    """The daily price fact, stored partitioned by day and clustered by its keys."""
+    out = fresh_folder(spark, "fct-daily-prices")
+    stored = write_partitioned_clustered(models.fct_daily_prices(stored_stg(spark, data_dir)), out,
+                                         "date_day", ["product_key", "geography_key"])
+    return stored.select(*FACT_COLUMNS)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,14 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition: str = "date
                                 max_records_per_file: int = 5_000_000) -> DataFrame:
     """Store ``df`` partitioned by ``partition``, rows ordered by ``cluster`` in each file.
 
-    Rows are shuffled by (partition, a hash of the cluster keys) rather than
-    by the partition value alone, so one large day is written by many tasks
-    instead of one; ``maxRecordsPerFile`` caps the file size.  Readers prune
-    whole days and use the Parquet min/max statistics of the sorted keys.
+    Rows are range-partitioned on (partition, cluster keys): each task writes
+    a contiguous run of days and keys, so files stay few, and a large day is
+    cut across several tasks by the sampled range bounds instead of landing
+    in one.  ``maxRecordsPerFile`` caps the file size.  Readers prune whole
+    days and use the Parquet min/max statistics of the sorted keys.
     """
     cluster = cluster or ["product_key", "geography_key"]
-    spread = F.pmod(F.xxhash64(*cluster), F.lit(64))
-    out = (df.repartition(F.col(partition), spread)
+    out = (df.repartitionByRange(F.col(partition), *[F.col(c) for c in cluster])
              .sortWithinPartitions(partition, *cluster))
     (out.write.mode("overwrite").partitionBy(partition)
         .option("maxRecordsPerFile", max_records_per_file).parquet(path))
