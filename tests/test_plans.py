@@ -66,3 +66,18 @@ def test_bucketed_marts_join_without_shuffling_the_fact(spark, small_dir, scratc
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
+
+
+def test_stored_fact_files_are_sorted_by_product_then_market(spark, small_dir, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    m = models.build_marts(raw_prices(spark, small_dir), usd_rates(spark, small_dir))
+    path = os.path.join(scratch, "fact_sorted")
+    write_partitioned_clustered(m["fct_daily_prices"], path)
+    files = glob.glob(os.path.join(path, "date_day=*", "*.parquet"))
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["product_key", "geography_key"])
+        keys = list(zip(t.column("product_key").to_pylist(), t.column("geography_key").to_pylist()))
+        assert keys == sorted(keys)
