@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pricelens job relies on.  ANSI mode makes bad casts raise
 # (a price that is not a number must fail the load), UTC pins the ISO week of
@@ -72,3 +74,32 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_working_copies: list[str] = []
+
+
+def store_working_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the storage root and return the stored rows.
+
+    Later steps read the copy instead of recomputing ``df``, and a lost
+    executor costs a re-read only.  The copy is removed when this Python
+    process ends, so results that depend on it stay readable until then.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    if not _working_copies:
+        atexit.register(_remove_working_copies)
+    _working_copies.append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def _remove_working_copies() -> None:
+    """Delete the folders that ``store_working_copy`` made in this process."""
+    jvm = SparkContext._jvm
+    if jvm is None:
+        return
+    conf = jvm.org.apache.hadoop.conf.Configuration()
+    while _working_copies:
+        path = jvm.org.apache.hadoop.fs.Path(_working_copies.pop())
+        path.getFileSystem(conf).delete(path, True)
