@@ -34,7 +34,7 @@ class Rule:
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -98,9 +98,10 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 def candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
     """(doc_id, kinds): the documents that can hold a match, by the trigram index."""
     trigrams = sorted({t for query in queries.values() for alternative in query for t in alternative})
-    present = F.array_compact(F.array(*[F.when(F.contains(F.col("lower"), F.lit(t)), F.lit(t)) for t in trigrams]))
-    postings = (docs.select("doc_id", F.lower("text").alias("lower"))
-                .select("doc_id", F.explode(present).alias("trigram")))
+    # As a lambda's variable, the text in lower case is made once and not for every trigram.
+    present = F.transform(F.array(F.lower("text")), lambda text: F.array_compact(
+        F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams])))
+    postings = docs.select("doc_id", F.explode(F.flatten(present)).alias("trigram"))
     found = postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
     kinds = []
     for kind, query in queries.items():
