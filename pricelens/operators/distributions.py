@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sturges_bins(n: Column) -> Column:
-    """ceil(log2 n) + 1, computed exactly: ceil(log2 n) is the bit length of n - 1."""
-    return F.when(n <= 1, F.lit(1)).otherwise(F.length(F.bin(n - 1)) + 1).cast("int")
-
-
 def _summary(values: DataFrame, spread: bool = False):
     """Count, minimum, maximum (and sample standard deviation) of ``v``.
 

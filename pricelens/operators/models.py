@@ -115,6 +115,13 @@ def fct_daily_prices(stg: DataFrame) -> DataFrame:
     )
 
 
+def market_rows(stg: DataFrame) -> DataFrame:
+    """Staging rows with their market, day, USD price and discount measures."""
+    return stg.select("country_code", F.col("snapshot_date").alias("date_day"), "effective_price_usd",
+                      *discount_columns(F.col("price_local"), F.col("effective_price_local"),
+                                        F.col("price_usd"), F.col("effective_price_usd")))
+
+
 def star_join(fact: DataFrame, product: DataFrame, geography: DataFrame) -> DataFrame:
     """The dashboard frame ('wide'): the fact with product and market attributes.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import GENDER_LABELS, surrogate_key
 from pricelens.operators import quality as q
 from pricelens.operators.currency import normalized_code
-from pricelens.plans.models import marts, raw_prices, sk_sql, stored_stg, usd_rates, with_star_schema
+from pricelens.plans.models import marts, raw_prices, sk_sql, stg, usd_rates, with_star_schema
 from pricelens.session import fresh_folder
 from pricelens.sources.tables import materialize_table
 
@@ -23,7 +23,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose list price is missing."""
-    return q.check_not_null(stored_stg(spark, data_dir), "price_local",
+    return q.check_not_null(stg(spark, data_dir), "price_local",
                             ["price_id", "snapshot_date", "country_code", "sku", "currency",
                              "effective_price_local"])
 
@@ -35,14 +35,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose currency has no row in the rate table."""
-    orphans = q.check_relationships(stored_stg(spark, data_dir), normalized_code(F.col("currency")),
+    orphans = q.check_relationships(stg(spark, data_dir), normalized_code(F.col("currency")),
                                     usd_rates(spark, data_dir), normalized_code(F.col("currency_code")))
     return orphans.select("price_id", "currency")
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows with a negative effective price."""
-    return q.check_non_negative(stored_stg(spark, data_dir), "effective_price_local",
+    return q.check_non_negative(stg(spark, data_dir), "effective_price_local",
                                 ["price_id", "effective_price_local"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics as an
-from pricelens.plans.models import wide, with_star_schema
+from pricelens.plans.models import market_rows, stored_wide, wide, with_star_schema
 
 # The default slice offered by the dashboard example: two categories and
 # the three adult labels.
@@ -13,9 +13,26 @@ DEFAULT_CATEGORIES = ["FOOTWEAR", "APPAREL"]
 DEFAULT_GENDERS = ["MEN", "WOMEN", "UNISEX"]
 
 
-def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def _frame(spark: SparkSession, data_dir: str, categories: list[str] | None = None,
+           genders: list[str] | None = None, warehouse: str | None = None) -> DataFrame:
+    """The frame that a number is computed from.
+
+    Every job below takes these options: ``categories`` and ``genders`` keep
+    the rows of a slice, and ``warehouse`` reads the marts that a refresh stored
+    there instead of building them from the raw tables.
+    """
+    frame = stored_wide(spark, warehouse) if warehouse else wide(spark, data_dir)
+    return an.filter_slice(frame, categories, genders)
+
+
+def _market_frame(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """``_frame`` for numbers without product columns: unfiltered ones need no join."""
+    return _frame(spark, data_dir, **chosen) if chosen else market_rows(spark, data_dir)
+
+
+def market_comparison(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     """Mean effective USD price per market, highest first."""
-    return an.market_comparison(wide(spark, data_dir))
+    return an.market_comparison(_market_frame(spark, data_dir, **chosen))
 
 
 def filter_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,60 +40,60 @@ def filter_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.filter_slice(wide(spark, data_dir), DEFAULT_CATEGORIES, DEFAULT_GENDERS)
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.filter_options(wide(spark, data_dir))
+def filter_options(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.filter_options(_frame(spark, data_dir, **chosen))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.kpi_summary(wide(spark, data_dir))
+def kpi_summary(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.kpi_summary(_frame(spark, data_dir, **chosen))
 
 
-def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.price_volatility(wide(spark, data_dir))
+def price_volatility(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.price_volatility(_market_frame(spark, data_dir, **chosen))
 
 
-def market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.market_reach(wide(spark, data_dir))
+def market_reach(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.market_reach(_market_frame(spark, data_dir, **chosen))
 
 
-def avg_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.avg_discount(wide(spark, data_dir))
+def avg_discount(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.avg_discount(_market_frame(spark, data_dir, **chosen))
 
 
-def avg_price_by_category_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.avg_price_by_category_gender(wide(spark, data_dir))
+def avg_price_by_category_gender(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.avg_price_by_category_gender(_frame(spark, data_dir, **chosen))
 
 
-def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.price_trend(wide(spark, data_dir))
+def price_trend(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.price_trend(_market_frame(spark, data_dir, **chosen))
 
 
-def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.gender_share(wide(spark, data_dir))
+def gender_share(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.gender_share(_frame(spark, data_dir, **chosen))
 
 
-def latest_snapshot_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.latest_snapshot_avg(wide(spark, data_dir))
+def latest_snapshot_avg(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.latest_snapshot_avg(_market_frame(spark, data_dir, **chosen))
 
 
-def top_premium_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.top_premium_products(wide(spark, data_dir))
+def top_premium_products(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.top_premium_products(_frame(spark, data_dir, **chosen))
 
 
-def category_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.category_leader(wide(spark, data_dir))
+def category_leader(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.category_leader(_frame(spark, data_dir, **chosen))
 
 
-def top_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.top_gender(wide(spark, data_dir))
+def top_gender(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.top_gender(_frame(spark, data_dir, **chosen))
 
 
-def row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.row_sample(wide(spark, data_dir))
+def row_sample(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.row_sample(_frame(spark, data_dir, **chosen))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.dashboard_kpis(wide(spark, data_dir))
+def dashboard_kpis(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return an.dashboard_kpis(_frame(spark, data_dir, **chosen))
 
 
 # ---------------------------------------------------------------- result SQL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens import functions as fn
 from pricelens.operators import cleaning, currency, models
 from pricelens.schema import FACT_COLUMNS, RAW_COLUMNS
-from pricelens.session import fresh_folder
+from pricelens.session import fresh_folder, store_working_copy
 from pricelens.sources.tables import materialize_table, save_bucketed, write_partitioned_clustered
 from pricelens.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def stored_stg(spark: SparkSession, data_dir: str) -> DataFrame:
     stored table also cuts lineage: a lost executor re-reads it instead of
     recomputing staging.
     """
-    return materialize_table(stg(spark, data_dir), fresh_folder(spark, "stg-prices"))
+    return store_working_copy(stg(spark, data_dir), "stg-prices")
 
 
 def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -55,6 +55,15 @@ def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.star_join(m["fct_daily_prices"], m["dim_product"], m["dim_geography"])
 
 
+def market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard frame without its product columns, straight from staging.
+
+    Every staging row has exactly one product and one market, so numbers that
+    need no product attribute need no join.
+    """
+    return models.market_rows(stg(spark, data_dir))
+
+
 def publish_bucketed_marts(spark: SparkSession, m: dict[str, DataFrame], database: str,
                            buckets: int = 64, location: str | None = None) -> None:
     """Store the fact and the product dimension bucketed on ``product_key``.
@@ -172,19 +181,19 @@ def discount_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, stored (replacing any older version) and read back."""
     out = fresh_folder(spark, "dim-product")
-    return materialize_table(models.dim_product(stored_stg(spark, data_dir)), out)
+    return materialize_table(models.dim_product(stg(spark, data_dir)), out)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market dimension, stored (replacing any older version) and read back."""
     out = fresh_folder(spark, "dim-geography")
-    return materialize_table(models.dim_geography(stored_stg(spark, data_dir)), out)
+    return materialize_table(models.dim_geography(stg(spark, data_dir)), out)
 
 
 def fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price fact, stored partitioned by day and clustered by its keys."""
     out = fresh_folder(spark, "fct-daily-prices")
-    stored = write_partitioned_clustered(models.fct_daily_prices(stored_stg(spark, data_dir)), out,
+    stored = write_partitioned_clustered(models.fct_daily_prices(stg(spark, data_dir)), out,
                                          "date_day", ["product_key", "geography_key"])
     return stored.select(*FACT_COLUMNS)
 

@@ -27,6 +27,10 @@ STG_COLUMNS = [
     "record_source",
 ]
 
+STG_SCHEMA = T.StructType([
+    T.StructField(c, T.DateType() if c == "snapshot_date" else MONEY if c.endswith("_local")
+                  else T.DoubleType() if c.endswith("_usd") else T.StringType()) for c in STG_COLUMNS])
+
 FACT_COLUMNS = [
     "fact_key", "product_key", "geography_key", "date_day", "price_local",
     "sale_price_local", "effective_price_local", "price_usd", "sale_price_usd",

@@ -79,7 +79,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 _working_copies: list[str] = []
 
 
-def store_working_copy(df: DataFrame, name: str) -> DataFrame:
+def store_working_copy(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` once under the storage root and return the stored rows.
 
     Later steps read the copy instead of recomputing ``df``, and a lost
@@ -90,7 +90,7 @@ def store_working_copy(df: DataFrame, name: str) -> DataFrame:
     if not _working_copies:
         atexit.register(_remove_working_copies)
     _working_copies.append(folder)
-    df.write.parquet(f"{folder}/rows")
+    (df.write.partitionBy(partition) if partition else df.write).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 

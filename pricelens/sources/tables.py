@@ -43,7 +43,8 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition: str = "date
              .sortWithinPartitions(partition, *cluster))
     (out.write.mode("overwrite").partitionBy(partition)
         .option("maxRecordsPerFile", max_records_per_file).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    # An empty table has no files to take a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_bucketed(df: DataFrame, table: str, buckets: int, by: list[str],

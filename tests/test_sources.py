@@ -145,3 +145,20 @@ def test_repeated_currency_in_a_payload_keeps_the_last_quote(spark):
     # A made-up response that repeats a currency key.
     items = [(1, dt.datetime(2025, 3, 1), 200, '{"rates": {"EUR": 0.5, "EUR": 0.8}}')]
     assert [tuple(r) for r in fx.latest_rates(_payloads(spark, items)).collect()] == [("EUR", 1.25)]
+
+
+def test_windows_files_and_names_with_signs_load_again(spark, scratch):
+    """Made-up feed files: CR LF line ends, a hyphen, and a name that would share its table."""
+    folder = os.path.join(scratch, "feeds")
+    os.makedirs(folder)
+    texts = {"prices-2025.csv": 'sku,currency\r\nA1,USD\r\n"B\r\n2",\r\n', "prices_2025.csv": "sku,currency\r\nC3,EUR\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    for location in ("first", "second", "first"):
+        report = rc.ingest_folder(spark, folder, "signs", location=os.path.join(scratch, location)).collect()
+        names = sorted(row.table_name for row in report)
+        assert len(set(names)) == 2 and "prices_2025" in names
+        other = next(name for name in names if name != "prices_2025")
+        assert sorted(spark.table(f"signs.{other}").collect()) == [("A1", "USD"), ("B\n2", None)]
+        assert spark.table("signs.prices_2025").collect() == [("C3", "EUR")]
