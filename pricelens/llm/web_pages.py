@@ -150,5 +150,8 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
               .agg(F.collect_set("hash").alias("template")))
     kept = F.expr("""filter(blocks, (block, i) -> template is null or not exists(containers,
         c -> array_contains(template, c.hash) and i between c.first and c.last))""")
-    return (parsed.join(marked, ["host", "page_hash"], "left")
-            .select("page_id", "url", F.array_join(kept, "\n").alias("text")))
+    # A page without containers holds no template; its text needs no shuffle.
+    open_pages = F.size("containers") > 0
+    cleaned = (parsed.filter(open_pages).join(marked, ["host", "page_hash"], "left")
+               .select("page_id", "url", F.array_join(kept, "\n").alias("text")))
+    return cleaned.union(parsed.filter(~open_pages).select("page_id", "url", F.array_join("blocks", "\n")))
