@@ -7,7 +7,7 @@ row counts and shares still count those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USD = "effective_price_usd"
@@ -137,23 +137,11 @@ def row_sample(wide: DataFrame, n: int = 10, order: list[str] | None = None) ->
 # grouping_id() of each grouping set below, with the grouping columns
 # (date_day, category, gender, country_code): a bit is 1 when not grouped.
 _ALL, _BY_DAY, _BY_CATEGORY, _BY_GENDER, _BY_COUNTRY = 15, 7, 11, 13, 14
+_DIMENSIONS = ["date_day", "category", "gender", "country_code"]
 
 
-def dashboard_kpis(wide: DataFrame) -> DataFrame:
-    """All headline numbers in one row, from a single pass over the frame.
-
-    One grouping-sets aggregate computes the overall measures and the
-    per-day, per-category, per-gender and per-market partial results at
-    once; a second aggregate over that small result picks the latest day,
-    the leading category and the leading gender.
-    """
-    dims = ["date_day", "category", "gender", "country_code"]
-    parts = (wide.groupingSets([[], ["date_day"], ["category"], ["gender"], ["country_code"]], *dims)
-                 .agg(F.grouping_id().alias("gid"),
-                      F.count(F.lit(1)).alias("n"),
-                      F.avg(USD).alias("avg_usd"),
-                      F.stddev_samp(USD).alias("sd_usd"),
-                      F.avg("discount_amount_usd").alias("avg_disc")))
+def _headline_numbers() -> list[Column]:
+    """The headline numbers from the partial results of the grouping sets."""
     gid = F.col("gid")
     is_all = gid == _ALL
     day = (gid == _BY_DAY) & F.col("date_day").isNotNull()
@@ -163,7 +151,7 @@ def dashboard_kpis(wide: DataFrame) -> DataFrame:
     country = (gid == _BY_COUNTRY) & F.col("country_code").isNotNull()
     cat_order = F.when(cat_ranked, F.struct((-F.col("avg_usd")).alias("a"), F.col("category").alias("c")))
     gen_order = F.when(gen, F.struct((-F.col("n")).alias("a"), F.col("gender").alias("c")))
-    return parts.agg(
+    return [
         F.coalesce(F.max(F.when(is_all, F.col("n"))), F.lit(0)).cast("bigint").alias("n_rows"),
         F.max(F.when(is_all, F.col("avg_usd"))).alias("avg_effective_price_usd"),
         F.count(F.when(cat, F.lit(1))).alias("n_categories"),
@@ -175,4 +163,52 @@ def dashboard_kpis(wide: DataFrame) -> DataFrame:
         F.min_by(F.col("category"), cat_order).alias("top_category"),
         F.min_by(F.col("gender"), gen_order).alias("top_gender"),
         F.min_by(F.col("n"), gen_order).cast("bigint").alias("top_gender_rows"),
-    )
+    ]
+
+
+def dashboard_kpis(wide: DataFrame) -> DataFrame:
+    """All headline numbers in one row, from a single pass over the frame.
+
+    One grouping-sets aggregate computes the overall measures and the
+    per-day, per-category, per-gender and per-market partial results at
+    once; a second aggregate over that small result picks the latest day,
+    the leading category and the leading gender.
+    """
+    parts = (wide.groupingSets([[], *([name] for name in _DIMENSIONS)], *_DIMENSIONS)
+                 .agg(F.grouping_id().alias("gid"),
+                      F.count(F.lit(1)).alias("n"),
+                      F.avg(USD).alias("avg_usd"),
+                      F.stddev_samp(USD).alias("sd_usd"),
+                      F.avg("discount_amount_usd").alias("avg_disc")))
+    return parts.agg(*_headline_numbers())
+
+
+def dashboard_slices(wide: DataFrame) -> DataFrame:
+    """The headline numbers for every choice of the category and gender filters.
+
+    A choice is all rows or one value, NULL included; ``all_categories`` and
+    ``all_genders`` tell them apart.  Key: all_categories, category,
+    all_genders, gender.
+
+    The frame is first reduced to one cell for each day, market, category and
+    gender, so that only cells are copied into the slices they belong to.
+    """
+    cells = wide.groupBy(*_DIMENSIONS).agg(
+        F.count("*").alias("rows"), F.count(USD).alias("n_usd"), F.sum(USD).alias("sum_usd"), F.var_pop(USD).alias("var_usd"),
+        F.count("discount_amount_usd").alias("n_disc"), F.sum("discount_amount_usd").alias("sum_disc"))
+    choice = lambda every, value: F.struct(F.lit(every).alias("all"), value.cast("string").alias("one"))
+    choices = lambda name: F.explode(F.array(choice(True, F.lit(None)), choice(False, F.col(name))))
+    chosen = ["all_categories", "chosen_category", "all_genders", "chosen_gender"]
+    slices = (cells.withColumn("c", choices("category")).withColumn("g", choices("gender"))
+              .withColumns(dict(zip(chosen, map(F.col, ("c.all", "c.one", "g.all", "g.one"))))))
+    mean = lambda total, n: F.sum(total) / F.nullif(F.sum(n), F.lit(0))
+    whole = Window.partitionBy(*chosen)
+    centre = F.sum("sum_usd").over(whole) / F.nullif(F.sum("n_usd").over(whole), F.lit(0))
+    from_centre = F.col("sum_usd") / F.nullif("n_usd", F.lit(0)) - centre
+    slices = slices.withColumn("squares", F.col("n_usd") * (F.col("var_usd") + from_centre * from_centre))
+    parts = (slices.groupingSets([chosen, *([*chosen, name] for name in _DIMENSIONS)], *chosen, *_DIMENSIONS)
+             .agg(F.grouping_id().alias("gid"), F.sum("rows").alias("n"), mean("sum_usd", "n_usd").alias("avg_usd"),
+                  F.when(F.sum("n_usd") > 1, F.sqrt(F.sum("squares") / F.nullif(F.sum("n_usd") - 1, F.lit(0)))).alias("sd_usd"),
+                  mean("sum_disc", "n_disc").alias("avg_disc")))
+    return (parts.groupBy(*chosen).agg(*_headline_numbers())
+            .withColumnsRenamed({"chosen_category": "category", "chosen_gender": "gender"}))

@@ -96,6 +96,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     return an.dashboard_kpis(_frame(spark, data_dir, **chosen))
 
 
+def dashboard_slices(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """The headline numbers for every category and gender that the filters offer."""
+    return an.dashboard_slices(_frame(spark, data_dir, **chosen))
+
+
 # ---------------------------------------------------------------- result SQL
 
 MARKET_COMPARISON_SQL = with_star_schema("""SELECT country_code,
@@ -169,3 +174,20 @@ DASHBOARD_KPIS_SQL = with_star_schema("""SELECT
      ORDER BY count(*) DESC, gender LIMIT 1) AS top_gender,
   (SELECT count(*) FROM wide WHERE gender IS NOT NULL GROUP BY gender
      ORDER BY count(*) DESC, gender LIMIT 1) AS top_gender_rows""")
+
+DASHBOARD_SLICES_SQL = with_star_schema(""",
+copies AS (SELECT a, CASE WHEN NOT a THEN category END AS c, b, CASE WHEN NOT b THEN gender END AS g,
+    concat(a, c IS NULL, c, '/', b, g IS NULL, g) AS slice, wide.*
+  FROM wide, (VALUES (true), (false)) x(a), (VALUES (true), (false)) y(b)),
+latest AS (SELECT slice, avg(effective_price_usd) AS latest_avg FROM copies
+  JOIN (SELECT slice, max(date_day) AS date_day FROM copies GROUP BY slice) USING (slice, date_day) GROUP BY slice),
+leader AS (SELECT slice, category AS top_category FROM copies WHERE category IS NOT NULL GROUP BY slice, category
+  HAVING avg(effective_price_usd) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY slice ORDER BY avg(effective_price_usd) DESC, category) = 1),
+most AS (SELECT slice, gender AS top_gender, count(*) AS top_rows FROM copies WHERE gender IS NOT NULL GROUP BY slice, gender
+  QUALIFY row_number() OVER (PARTITION BY slice ORDER BY count(*) DESC, gender) = 1)
+SELECT a, c, b, g, count(*), avg(effective_price_usd), count(DISTINCT category), stddev_samp(effective_price_usd),
+  count(DISTINCT country_code), avg(discount_amount_usd), max(date_day), any_value(latest_avg), any_value(top_category),
+  any_value(top_gender), any_value(top_rows)
+FROM copies LEFT JOIN latest USING (slice) LEFT JOIN leader USING (slice) LEFT JOIN most USING (slice)
+GROUP BY a, c, b, g""")

@@ -9,7 +9,7 @@ ORDERED = {"market_comparison", "price_trend", "top_premium_products", "row_samp
 CASES = ["market_comparison", "filter_slice", "filter_options", "kpi_summary", "price_volatility",
          "market_reach", "avg_discount", "avg_price_by_category_gender", "price_trend",
          "gender_share", "latest_snapshot_avg", "top_premium_products", "category_leader",
-         "top_gender", "row_sample", "dashboard_kpis"]
+         "top_gender", "row_sample", "dashboard_kpis", "dashboard_slices"]
 
 
 @pytest.mark.parametrize("name", CASES)

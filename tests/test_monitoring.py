@@ -2,17 +2,18 @@
 
 import pytest
 
-from pricelens.plans import dashboard, monitoring
+from pricelens.plans import dashboard, history, monitoring
 from tests.oracle import assert_same, duck
 
-JOBS = [name for name in dir(monitoring) if f"{name.upper()}_SQL" in dir(monitoring)]
+JOBS = [(module, name) for module in (monitoring, history) for name in dir(module)
+        if name.islower() and f"{name.upper()}_SQL" in dir(module)]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, small_dir, odd_dir, name):
+@pytest.mark.parametrize("module, name", JOBS)
+def test_job_matches_its_sql(spark, small_dir, odd_dir, module, name):
     for folder in (small_dir, odd_dir):
-        sql = getattr(monitoring, f"{name.upper()}_SQL")
-        assert assert_same(getattr(monitoring, name)(spark, folder), duck(folder), sql, rel=1e-7) > 0
+        sql = getattr(module, f"{name.upper()}_SQL")
+        assert assert_same(getattr(module, name)(spark, folder), duck(folder), sql, rel=1e-7) > 0
 
 
 def test_a_slice_filters_numbers(spark, small_dir):
