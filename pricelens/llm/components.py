@@ -63,7 +63,8 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
              .union(shared.select("id", "high")).filter("a < b").distinct())
     links = store_working_copy(confirm(first), "first-links")
 
-    grouped = (shared.select(*key, "id").join(components(links), "id", "left")
+    groups = components(links)
+    grouped = (shared.select(*key, "id").join(groups, "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     mixed = (grouped.groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .filter("x < y").select(*key))
@@ -72,4 +73,4 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     rest = (grouped.withColumnRenamed("id", "a").join(other, key).filter("component < other")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    return components(links.union(confirm(rest)))
+    return components(groups.union(confirm(rest)))
