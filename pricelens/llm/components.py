@@ -24,8 +24,8 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain.  Each round is stored, which cuts lineage.
     """
     a, b = links.columns
-    edges = (links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to"))
-             .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
+    edges = (links.filter(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).distinct())
     edges = store_working_copy(edges, "links")
     before = None
     while True:
@@ -51,26 +51,40 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     ``keys`` holds one id and the columns of a key in each row.  ``confirm``
     takes distinct pairs (a, b) with a < b and returns those that are links.
 
-    Each id is first compared with the smallest and the largest id under each
-    of its keys, which joins large groups of copies without forming their
-    pairs.  Ids that share a key and are still in different groups are then all
-    compared, so no link between groups is lost.
+    Each id is first compared with one partner only, the smallest id it shares
+    a key with, which joins large groups of copies without forming their pairs.
+    Under keys that still hold several groups, each id is then compared with an
+    id of the first and one of the last group.  Ids that share a key and are
+    even then in different groups are all compared, so no link between groups
+    is lost.
     """
     key = [name for name in keys.columns if name != "id"]
-    ends = keys.groupBy(*key).agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    shared = store_working_copy(keys.join(ends, key), "shared-keys")
-    first = (shared.select(F.col("low").alias("a"), F.col("id").alias("b"))
-             .union(shared.select("id", "high")).filter("a < b").distinct())
-    links = store_working_copy(confirm(first), "first-links")
-
-    groups = components(links)
-    grouped = (shared.select(*key, "id").join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    mixed = (grouped.groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .filter("x < y").select(*key))
-    grouped = store_working_copy(grouped.join(mixed, key), "open-keys")
-    other = grouped.select(*key, F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (grouped.withColumnRenamed("id", "a").join(other, key).filter("component < other")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
+
+    def still_mixed(grouped: DataFrame) -> DataFrame:
+        """The rows of keys that hold several groups, with the first and last (component, id) of the key."""
+        member = F.struct("component", "id")
+        ends = (grouped.groupBy(*key).agg(F.min(member).alias("low"), F.max(member).alias("high"))
+                .filter("low.component < high.component"))
+        return store_working_copy(grouped.select(*key, "id", "component").join(ends, key), "shared-keys")
+
+    def regroup(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return (rows.select(*key, "id").join(groups, "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+
+    def ordered(a: str, b: str) -> list:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    shared = still_mixed(keys.withColumn("component", F.col("id")))
+    first = shared.groupBy("id").agg(F.min("low.id").alias("low")).filter("low < id").select(*ordered("low", "id"))
+    groups = components(store_working_copy(confirm(first), "first-links"))
+
+    shared = still_mixed(regroup(shared, groups))
+    second = (shared.filter("component > low.component").select(*ordered("id", "low.id"))
+              .union(shared.filter("component < high.component").select(*ordered("id", "high.id"))).distinct())
+    groups = components(groups.union(store_working_copy(confirm(second), "second-links")))
+
+    shared = still_mixed(regroup(shared, groups))
+    other = shared.select(*key, F.col("id").alias("other_id"), F.col("component").alias("other"))
+    rest = (shared.join(other, key).filter("component < other").select(*ordered("id", "other_id")).distinct()
+            .join(first.union(second), ["a", "b"], "left_anti"))
     return components(groups.union(confirm(rest)))
