@@ -4,7 +4,8 @@ A long text is cut into chunks that overlap.  Each chunk is split into
 pre-tokens by itself, so its first ones may be wrong.  How the split goes on
 depends only on the text that follows, though: from the first position in the
 overlap where both neighbours begin a pre-token, they agree.  The text is cut
-there, and the pieces are encoded independently.
+there, and the pieces are encoded independently.  It is never cut after white
+space: how a run of white space is split depends on whether a word follows.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def _chunks(chunk: int, overlap: int) -> Callable:
 
 
 def _boundaries(chunk: int, overlap: int) -> Callable:
-    """A task that adds where pre-tokens begin in a chunk's first and last overlap."""
+    """A task that adds where pre-tokens begin in a chunk's first and last overlap, but not after white space."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(PATTERN)
         for batch in batches:
@@ -96,7 +97,7 @@ def _boundaries(chunk: int, overlap: int) -> Callable:
             for row in batch.to_pylist():
                 text, start = row["chunk"], row["start"]
                 certain = len(text) - (LOOKAHEAD if start + len(text) < row["length"] else 0)
-                begins = [m.start() for m in split.finditer(text) if m.start() <= certain]
+                begins = [m.start() for m in split.finditer(text) if m.start() <= certain and not text[max(m.start() - 1, 0):m.start()].isspace()]
                 heads.append([start + at for at in begins if at <= overlap])
                 tails.append([start + at for at in begins if at >= chunk])
             yield pa.RecordBatch.from_arrays(
@@ -136,7 +137,7 @@ def encode(docs: DataFrame, rank_file: str, chunk: int = CHUNK_CHARS, overlap: i
 
     Texts longer than ``chunk`` characters are encoded in parallel pieces,
     equal ones once.  A text in which some overlap holds no common pre-token
-    boundary, such as one endless word, is encoded whole.
+    boundary, such as one endless word or white space, is encoded whole.
     """
     ranks = _ranks(docs, rank_file)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
