@@ -48,11 +48,13 @@ class WordTokenizer:
 
     A byte-level pre-tokeniser never joins what a space separates, so a text's
     ids are those of its pieces, each a word with the space before it.  Each
-    distinct piece is encoded once.
+    distinct piece is encoded once.  Texts that hold an added token, such as an
+    end-of-text mark, are encoded whole, since only the tokenizer finds those.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, np.ndarray] = {}
 
     def _ids(self, piece: str) -> np.ndarray:
@@ -86,10 +88,15 @@ class WordTokenizer:
         ends = np.cumsum(many)
         ids = values[np.repeat(starts[codes] - (ends - many), many) + np.arange(many.sum())]
         bounds = np.concatenate([[0], ends])[offsets - offsets[0]]
-        if len(odd):
+        marked = np.zeros(len(texts), bool)
+        for content in self.added:
+            marked |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        if len(odd) or marked.any():
             rows = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
             for i in odd.tolist():
                 rows[i] = np.concatenate([self._ids(piece) for piece in PIECES.findall(texts[i].as_py())])
+            for i in np.flatnonzero(marked).tolist():
+                rows[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
             ids, bounds = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
         return ids, bounds
 
