@@ -3,12 +3,15 @@
 The subwords are the letter trigrams of a text, white space around words
 included, hashed into 2^16 buckets.  A text's features are the mean of its
 trigrams' embeddings; a linear layer turns them into one logit a language.
+
+The best language's probability says little about a text in none of the known
+languages.  Such a text is recognised by its many trigrams that training rarely saw.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,9 @@ from pricelens.llm.words import slices
 
 BUCKET_BITS = 16
 UNDETERMINED = "und"
+FAMILIAR = 5                # times that training must have seen a trigram
+QUANTILE = 0.01             # share of the calibration texts that does not count for the limits
+LEAST_STRANGE = 0.1         # share of unfamiliar trigrams that is always accepted
 _LETTER = regex.compile(r"\p{L}")
 # Bytes as features see them: A-Z as a-z, other ASCII characters that are no letters as spaces.
 _BYTES = np.array([b | 0x20 if chr(b).isascii() and chr(b).isalpha() else b if b > 127 else 0x20
@@ -42,7 +48,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Trained weights, the temperature of the scores and the least accepted score."""
+    """Trained weights, the temperature of the scores and the limits of what is accepted."""
 
     languages: tuple[str, ...]
     embeddings: np.ndarray      # bucket x dimension
@@ -50,6 +56,8 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
+    familiar: np.ndarray | None = None      # for each bucket, whether training saw it often
+    most_strange: float = 1.0               # accepted share of other trigrams
 
     def logits(self, texts: list[str]) -> np.ndarray:
         buckets, used, starts = _trigrams(texts)
@@ -64,6 +72,20 @@ class LanguageModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         return _softmax(self.logits(texts) / self.temperature)
 
+    def strange(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of unfamiliar trigrams and of all trigrams of each text."""
+        buckets, used, starts = _trigrams(texts)
+        return (np.add.reduceat(used & ~self.familiar[buckets], starts, dtype=np.int64),
+                np.add.reduceat(used, starts, dtype=np.int64))
+
+    def is_strange(self, texts: list[str]) -> np.ndarray:
+        """Whether a text has more unfamiliar trigrams than accepted; short texts may have more by chance."""
+        if self.familiar is None:
+            return np.zeros(len(texts), bool)
+        unknown, count = self.strange(texts)
+        expected = self.most_strange * count
+        return unknown > expected + 2 * np.sqrt(expected)
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -94,8 +116,11 @@ def train(labelled: DataFrame, rows_per_language: int = 400, dimensions: int = 8
     language, and at most twice as many in all; rows without text or lang are
     ignored.  Four fifths of the sample train the weights by stochastic
     gradient descent.  The rest sets the temperature, so that scores are
-    probabilities, and the least accepted score: half of the lowest one that a
-    rightly recognised text got.  Without any row the model knows no language.
+    probabilities, and two limits from the rightly recognised texts, of which
+    the worst hundredth does not count: half of their lowest score is the least
+    accepted one, and three times their largest share of unfamiliar trigrams,
+    but at least a tenth, is the most accepted one.  Without any row the model
+    knows no language.
     """
     rows = _sample(labelled, rows_per_language)
     random = np.random.default_rng(seed)
@@ -107,11 +132,12 @@ def train(labelled: DataFrame, rows_per_language: int = 400, dimensions: int = 8
         return LanguageModel(languages, embeddings, weights, bias)
     order = random.permutation(len(rows))
     held = {int(i) for i in order[::5]} if len(rows) >= 20 else set()
-    examples = []
+    examples, seen = [], np.zeros(1 << BUCKET_BITS, np.int64)
     for i, (lang, text) in enumerate(rows):
         if i not in held:
             buckets, used, _ = _trigrams([text])
             found, counts = np.unique(buckets[used], return_counts=True)
+            seen[found] += counts
             if len(found):
                 examples.append((found, (counts / counts.sum()).astype(np.float32), languages.index(lang)))
     for epoch in range(epochs):
@@ -126,7 +152,7 @@ def train(labelled: DataFrame, rows_per_language: int = 400, dimensions: int = 8
             bias -= step * error
             # A mean passes each trigram only its share of the gradient: steps are longer in return.
             embeddings[found] -= (step * 50 * share[:, None] * back).astype(np.float32)
-    model = LanguageModel(languages, embeddings, weights, bias)
+    model = LanguageModel(languages, embeddings, weights, bias, familiar=seen >= FAMILIAR)
     return _calibrated(model, [rows[i] for i in sorted(held)] if held else rows)
 
 
@@ -137,9 +163,14 @@ def _calibrated(model: LanguageModel, rows: list[tuple[str, str]]) -> LanguageMo
     loss = lambda t: -np.log(np.maximum(_softmax(logits / t)[each, targets], 1e-12)).mean()
     temperature = min(np.geomspace(0.25, 8, 31), key=loss)
     scores = _softmax(logits / temperature)
-    right = scores[scores.argmax(axis=1) == targets].max(axis=1)
-    return LanguageModel(model.languages, model.embeddings, model.weights, model.bias, float(temperature),
-                         float(right.min() / 2) if len(right) else 0.0)
+    right = np.flatnonzero(scores.argmax(axis=1) == targets)
+    if not len(right):
+        return replace(model, temperature=float(temperature), familiar=None)
+    counts = [model.strange([rows[i][1]]) for i in right.tolist()]
+    strange = [unknown[0] / max(count[0], 1) for unknown, count in counts]
+    return replace(model, temperature=float(temperature),
+                   least_score=float(np.quantile(scores[right].max(axis=1), QUANTILE) / 2),
+                   most_strange=max(LEAST_STRANGE, 3 * float(np.quantile(strange, 1 - QUANTILE))))
 
 
 def _predictions(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -149,7 +180,7 @@ def _predictions(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.
     best = scores.argmax(axis=1)
     score = np.where(known, np.clip(scores.max(axis=1), 0, 1), 0.0)
     names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-    return names, score, ~known | (score < model.least_score)
+    return names, score, ~known | (score < model.least_score) | model.is_strange(texts)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,7 +189,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored.  A null text, or
     one without letters, is "und" with a score of 0 and rejected.  Others get
     the most likely language, and are rejected where its probability is below
-    the model's least accepted score.
+    the model's least accepted score or too many trigrams are unfamiliar.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
