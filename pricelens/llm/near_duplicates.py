@@ -4,10 +4,13 @@ A document is the set of its distinct word shingles.  Its signature holds 32
 values of 14 bits, the low bits of 32 minimum hashes, in 8 chunks of 4.  Two
 signatures that differ in at most 15 values differ in at most one value of
 some chunk, so every such pair meets under one of 32 keys: a chunk with one
-of its values left out.  At a Jaccard similarity of 0.8 a pair is missed with
-a probability below 2e-6, and of more similar pairs still fewer.
+of its values left out.  Many pairs that differ in more values meet as well.  At
+a Jaccard similarity of 0.8 a pair is missed with a probability below 2e-6, and
+of more similar pairs still fewer.
 
-Found pairs are confirmed on their full shingle sets.
+Found pairs are confirmed on their full shingle sets, unless their signatures
+differ in more than 20 values: at a similarity of 0.8 that has a probability of
+3e-8.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pricelens.session import store_working_copy
 WHITE_SPACE = separators((0x20, 0x20), (0x09, 0x0D))
 VALUES, CHUNK, BITS = 32, 4, 14
 LANE = BITS + 1                       # one spare bit a value, for the lane-wise comparison
-MAX_DISTANCE = 2 * VALUES // CHUNK - 1
+MAX_DISTANCE = 20
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (VALUES, 1), dtype=np.uint64) | np.uint64(1)
 
 
