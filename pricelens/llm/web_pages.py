@@ -130,8 +130,10 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     styles, menus, forms, footers, adverts, notices and reader comments are
     left out by their elements and names.  Then containers whose subtree recurs
     on ``least_pages`` different pages of a host, and on a share of
-    ``least_share`` of them, are removed as its template.  Copies of one page
-    count once, so a page that is mirrored stays whole.
+    ``least_share`` of them, are removed as its template.  On a large host the
+    square root of its number of pages is enough, since a box of one section
+    is on a small share of them.  Copies of one page count once, so a page that
+    is mirrored stays whole.
 
     Returns one row for each row of ``pages``; a null or empty page, or one
     without an article, has the text "".  Pages without a host share none.
@@ -145,7 +147,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
                 .select("host", "page_hash", F.explode(F.array_distinct("containers.hash")).alias("hash")).distinct())
     sizes = parsed.select("host", "page_hash").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     template = (subtrees.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
-                .join(sizes, "host").filter(F.col("n") >= least_share * F.col("n_pages")).select("host", "hash"))
+                .join(sizes, "host").filter(F.col("n") >= F.least(least_share * F.col("n_pages"), F.sqrt("n_pages"))).select("host", "hash"))
     marked = (subtrees.join(template, ["host", "hash"]).groupBy("host", "page_hash")
               .agg(F.collect_set("hash").alias("template")))
     kept = F.expr("""filter(blocks, (block, i) -> template is null or not exists(containers,
