@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (byte_bpe, decontamination, embedding_duplicates, language, line_dedup, near_duplicates,
-                           personal_data, secrets, token_files, web_pages)
+                           ngram_model, personal_data, secrets, token_files, web_pages)
 from pricelens.session import fresh_folder
 
 
@@ -103,3 +103,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page, without its site's template."""
     found = web_pages.extract_text(_read(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under an n-gram model that never saw a seventh of them."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngram_model.train(docs.filter(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
