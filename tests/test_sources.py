@@ -160,5 +160,29 @@ def test_windows_files_and_names_with_signs_load_again(spark, scratch):
         names = sorted(row.table_name for row in report)
         assert len(set(names)) == 2 and "prices_2025" in names
         other = next(name for name in names if name != "prices_2025")
-        assert sorted(spark.table(f"signs.{other}").collect()) == [("A1", "USD"), ("B\n2", None)]
+        assert sorted(spark.table(f"signs.{other}").collect()) == [("A1", "USD"), ("B\r\n2", None)]
         assert spark.table("signs.prices_2025").collect() == [("C3", "EUR")]
+
+
+def test_windows_records_keep_every_line_break(spark, scratch):
+    """A made-up file with line breaks of all kinds in quotes, at the ends of values and of the file."""
+    rows = [("a", "b"), ("1\r\n2\n3\r4", "x\r"), ('q"\r\n', ""), ("k", None), ("k", "v"), ("end", 'no "line" end\r')]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if v == "" or any(c in v for c in '",\r\n') else v
+    lines = ["k,v"] + [",".join(map(quoted, row)) for row in rows]
+    _write(scratch, "crlf.csv", "\r\n".join(lines))
+    _write(scratch, "plain.csv", "k,v\r\nA,\r\nB,C\r\n")
+    found = rc.read_raw_csv(spark, scratch, ["k", "v"]).collect()
+    assert sorted(map(repr, [tuple(row)[1:] for row in found if row.source_file == "crlf.csv"])) == sorted(map(repr, rows))
+    assert sorted(map(repr, [tuple(row) for row in found if row.source_file == "plain.csv"])) == [
+        repr(("plain.csv", "A", None)), repr(("plain.csv", "B", "C"))]
+
+
+def test_files_that_differ_in_case_have_their_own_tables(spark, scratch):
+    folder = os.path.join(scratch, "feeds")
+    os.makedirs(folder)
+    for name, sku in (("Feed.csv", "A"), ("feed.csv", "B"), ("FEED.csv", "C")):
+        _write(folder, name, f"sku\n{sku}\n")
+    names = {row.table_name for row in rc.ingest_folder(spark, folder, "cases", os.path.join(scratch, "db")).collect()}
+    assert len(names) == 3 and spark.table("cases.feed").collect() == [("B",)]
+    assert sorted(map(tuple, rc.read_raw_tables(spark, folder, "cases", ["sku"]).collect())) == [
+        ("FEED.csv", "C"), ("Feed.csv", "A"), ("feed.csv", "B")]
