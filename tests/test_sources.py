@@ -186,3 +186,27 @@ def test_files_that_differ_in_case_have_their_own_tables(spark, scratch):
     assert len(names) == 3 and spark.table("cases.feed").collect() == [("B",)]
     assert sorted(map(tuple, rc.read_raw_tables(spark, folder, "cases", ["sku"]).collect())) == [
         ("FEED.csv", "C"), ("Feed.csv", "A"), ("feed.csv", "B")]
+
+
+def test_columns_get_the_narrowest_type_that_fits_all_files(spark, scratch):
+    from pricelens.sources.typed import load_typed
+    folder, table = os.path.join(scratch, "feeds"), os.path.join(scratch, "typed")
+    os.makedirs(folder)
+    # Made-up columns: each list holds the values of one column in two files.
+    columns = {"whole": ["7", "+08", "", "-9223372036854775808"], "large": ["9223372036854775808", "1", "2", "3"], "real": ["1", "2.50", "-3", ""],
+               "day": ["2024-2-29", "2025-12-01", "", ""], "no_day": ["2025-2-29", "2025-01-01", "", ""], "padded": [" 1", "2", "3", "4"],
+               "word": ["1", "None", "2", "3"], "broken": ['"1\n"', "2", "3", "4"], "blank": ['""', "1", "", ""], "none": [""] * 4, "point": ["1.", "2", "3", "4"]}
+    for at in (0, 2):
+        names = list(columns)[::1 if at else -1]
+        lines = [",".join(names)] + [",".join(columns[name][row] for name in names) for row in (at, at + 1)]
+        _write(folder, f"{at}.csv", "\n".join(lines) + "\n")
+    _write(folder, "extra.csv", "only_here,whole\n5,6\n")
+    for _ in range(2):
+        found = {row.column_name: (row.data_type, row.n_values) for row in load_typed(spark, folder, table).collect()}
+    assert found == {"whole": ("bigint", 4), "large": ("double", 4), "real": ("double", 3), "day": ("date", 2), "no_day": ("string", 2),
+                     "padded": ("string", 4), "word": ("string", 4), "broken": ("string", 4), "blank": ("string", 2), "none": ("string", 0),
+                     "point": ("string", 4), "only_here": ("bigint", 1)}
+    stored = spark.read.parquet(table)
+    assert dict(stored.dtypes) == {name: kind for name, (kind, _) in found.items()} and stored.count() == 5
+    assert {name: stored.where(f"{name} is not null").count() for name in found} == {name: count for name, (_, count) in found.items()}
+    assert load_typed(spark, os.path.join(scratch, "*.nothing"), table).count() == 0
