@@ -9,22 +9,29 @@ from pricelens.functions import convert_to_usd, parse_price
 from pricelens.functions.prices import PRICE_CAP, PRICE_SENTINEL
 from pricelens.operators.currency import normalized_code
 from pricelens.operators.joins import broadcast_if_small
+from pricelens.session import store_working_copy
 
 
 def historic_usd_prices(stg: DataFrame, history: DataFrame) -> DataFrame:
     """Staging rows priced at the last exchange rate known on their own day.
 
     ``history`` has rate_date, currency_code and to_usd_rate, one row for each
-    day and currency.  A rate holds from its day to the next one's, so a row
-    meets one rate at most.  Without a rate only USD amounts convert.
+    day and currency.  Without a rate only USD amounts convert.
     Key: snapshot_date, country_code, sku.
+
+    Each rate is repeated for the days it holds, up to the last day of the
+    history, whose rates also price all later days.  A row then meets its one
+    rate by equality of currency and day.
     """
-    days = Window.partitionBy("currency_code").orderBy("rate_date")
-    spans = broadcast_if_small(history.withColumn("until", F.lead("rate_date").over(days)))
-    holds = ((normalized_code(F.col("currency")) == F.col("currency_code")) & (F.col("snapshot_date") >= F.col("rate_date"))
-             & (F.col("until").isNull() | (F.col("snapshot_date") < F.col("until"))))
+    history = store_working_copy(history, "rate-history")
+    last = F.lit(history.agg(F.max("rate_date")).first()[0]).cast("date")
+    following = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
+    held = history.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
+    daily = broadcast_if_small(held.select("currency_code", "rate_date", "to_usd_rate", F.explode(F.sequence("rate_date", "until")).alias("day")))
+    day = F.when(F.col("snapshot_date") > last, last).otherwise(F.col("snapshot_date"))
+    holds = (normalized_code(F.col("currency")) == F.col("currency_code")) & (day == F.col("day"))
     usd = lambda name: convert_to_usd(F.col(f"{name}_local"), F.col("currency"), F.col("to_usd_rate")).alias(f"{name}_usd")
-    return stg.join(spans, holds, "left").select(
+    return stg.join(daily, holds, "left").select(
         "snapshot_date", "country_code", "sku", "currency", "rate_date", "to_usd_rate",
         *map(usd, ("price", "sale_price", "effective_price")))
 

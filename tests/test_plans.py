@@ -81,3 +81,13 @@ def test_stored_fact_files_are_sorted_by_product_then_market(spark, small_dir, s
         t = pq.read_table(f, columns=["product_key", "geography_key"])
         keys = list(zip(t.column("product_key").to_pylist(), t.column("geography_key").to_pylist()))
         assert keys == sorted(keys)
+
+
+def test_historic_rates_join_by_currency_and_day(spark, small_dir):
+    import re
+
+    from pricelens.plans.history import historic_usd_prices
+    plan = _plan(historic_usd_prices(spark, small_dir))
+    join = next(line for line in plan.splitlines() if "HashJoin" in line and "currency_code" in line)
+    keys = re.findall(r"\[(.*?)\], \[(.*?)\], LeftOuter", join)[0]
+    assert "currency_code" in keys[1] and "day" in keys[1] and join.rstrip().endswith("false")     # no further condition
