@@ -115,9 +115,11 @@ def _add_hits(part: pa.RecordBatch, index: dict[str, np.ndarray], size: int, kee
             same = shingle_hashes(spans.ravel(), length)[::length] == index["window"][window]
         np.add.at(hits, begin[same], 1)
         np.add.at(hits, begin[same] + length, -1)
-        found.append((doc[same], index["item_id"][window[same]]))
+        listed = same & index["has_id"][window]
+        found.append((doc[listed], index["item_id"][window[listed]]))
     covered = np.cumsum(hits[:-1]) > 0
-    docs, items = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in zip(*found))
+    found.append((np.zeros(0, np.int64),) * 2)          # without items nothing is found
+    docs, items = map(np.concatenate, zip(*found))
     order = np.argsort(docs, kind="stable")
     docs, items = docs[order], items[order]
     bounds = np.searchsorted(docs, np.arange(part.num_rows + 1))
@@ -144,7 +146,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     are ignored.  Words are runs of letters, digits and non-ASCII characters;
     A-Z counts as a-z.  An item of fewer than ``size`` words must occur whole;
     one without words is never found.  Repeated items count once; an item
-    without an id marks words but is not listed.
+    without an id marks words but is not listed.  Without items nothing is hit.
 
     Returns one row for each row of ``docs``: (doc_id, n_words, n_hit,
     hit_words, item_ids), the number of words, of marked words, a bit for each
@@ -184,6 +186,6 @@ def _rarest_tokens(windows: pa.Table, tokens: np.ndarray, counts: pa.Table) -> d
     rarest = order[starts[:-1] - starts[0]]
     index = {"token": flat[rarest], "offset": rarest - (starts[:-1] - starts[0]),
              "length": windows.column("length").to_numpy(), "window": windows.column("window").to_numpy().view(np.uint64),
-             "item_id": windows.column("item_id").to_numpy(zero_copy_only=False)}
+             "item_id": windows.column("item_id").fill_null(0).to_numpy(), "has_id": windows.column("item_id").is_valid().to_numpy()}
     order = np.argsort(index["token"], kind="stable")
     return {name: values[order] for name, values in index.items()}

@@ -23,7 +23,10 @@ from pricelens.session import store_working_copy
 
 @dataclass(frozen=True)
 class Rule:
-    """An expression that Java and Python read alike; ``group`` must have ``least`` characters."""
+    """An expression that Java and Python read alike; ``group`` must have ``least`` characters.
+
+    It repeats single characters only: Java needs stack space for each repeat of a group.
+    """
 
     kind: str
     pattern: str
@@ -35,7 +38,7 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),

@@ -24,11 +24,18 @@ BLOCKS = frozenset("""address article aside blockquote body br dd details div dl
 NOT_TEXT = frozenset("""aside button dialog footer form head iframe menu nav noscript object script select style svg
     template textarea title""".split())
 RAW = frozenset(("script", "style", "textarea", "title"))
-# Names that mark a menu, notice, advert or reader comments, as whole words of class, id or role.
-NOT_ARTICLE = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus
-    |footer|login|menu|modal|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar
-    |social|sponsor\w*|subscribe)(?![a-z])""", re.I | re.X)
+# What hides its content even from a page's first article: a browser shows none of it as text.
+NEVER_SHOWN = frozenset("head iframe noscript object select svg template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'<>]+)))?""")
+NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Words that name a menu, notice, advert or reader comments at the end of a class, id or role,
+# or at its beginning when a word for a holder of such parts ends it.
+NOT_ARTICLE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies disqus footer login menu modal navbar navigation newsletter notice popup promo promotion related replies share
+    sharing sidebar social sponsor sponsored sponsors subscribe""".split())
+HOLDERS = frozenset("area articles bar block box buttons container content form icons items links list panel posts section signup slot stories thread widget wrap wrapper".split())
+NEGATIONS = frozenset("has hide no not with without".split())
 MAIN = frozenset(("article", "main"))
 # Elements that can be a site's template; paragraphs and headings are content wherever they recur.
 CONTAINERS = frozenset("details div dl fieldset figure header ol section table ul".split())
@@ -37,17 +44,35 @@ PARSED = ("page_id long, url string, host string, page_hash long, blocks array<s
           "containers array<struct<hash:long,first:int,last:int>>")
 
 
+def _is_named_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article.
+
+    Names count as a whole: 'site-sidebar' does, 'no-sidebar' and 'comments-open' do not.
+    """
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for value in "".join(values).split():
+                parts = [part.lower() for part in NAME_PART.findall(value)]
+                if parts and not NEGATIONS.intersection(parts) and (
+                        parts[-1] in NOT_ARTICLE or parts[0] in NOT_ARTICLE and parts[-1] in HOLDERS):
+                    return True
+    return False
+
+
 def parse(page: str) -> tuple[list[str], list[dict]]:
     """The text blocks of a page and its containers, each with a hash of its subtree.
 
     Blocks are those of article or main elements if these hold text, else those
-    of the whole page.  A container covers the blocks first to last.
+    of the whole page.  A container covers the blocks first to last.  The first
+    article or main is shown whatever surrounds it, such as a form around the
+    page; later ones may be reader comments or links to other articles.
     """
     blocks: list[tuple[str, bool]] = []
     containers: list[dict] = []
-    open_tags: list[tuple[str, bool, bool, int, xxhash.xxh64]] = []   # tag, hidden, main, first block, hash
+    open_tags: list[tuple[str, int, bool, int, xxhash.xxh64]] = []    # tag, change of hidden, main, first block, hash
     words: list[str] = []
     hidden = main = 0
+    main_seen = False
 
     def close_block() -> None:
         if words:
@@ -91,7 +116,11 @@ def parse(page: str) -> tuple[list[str], list[dict]]:
             continue
         if open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li"):
             close_tag()
-        hide = tag in NOT_TEXT or tag not in ("html", "body") and bool(NOT_ARTICLE.search(match[3]))
+        if tag in MAIN and not main_seen and not any(opened[0] in NEVER_SHOWN for opened in open_tags):
+            hide, main_seen = -hidden, True
+        else:
+            hide = int(tag in NOT_TEXT or tag == "header" and not main
+                       or tag not in ("html", "body") and tag not in HEADINGS and _is_named_aside(match[3]))
         hidden += hide
         main += tag in MAIN
         open_tags.append((tag, hide, tag in MAIN, len(blocks), xxhash.xxh64(tag.encode())))
@@ -128,7 +157,8 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
 
     ``pages`` needs page_id, url and html; other columns are ignored.  Scripts,
     styles, menus, forms, footers, adverts, notices and reader comments are
-    left out by their elements and names.  Then containers whose subtree recurs
+    left out by their elements and names, and so are headers outside an article.
+    Then containers whose subtree recurs
     on ``least_pages`` different pages of a host, and on a share of
     ``least_share`` of them, are removed as its template.  On a large host the
     square root of its number of pages is enough, since a box of one section
