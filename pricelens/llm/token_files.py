@@ -53,19 +53,20 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")        # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, np.ndarray] = {}
 
-    def _ids(self, piece: str) -> np.ndarray:
-        ids = self.known.get(piece)
-        if ids is None:
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(piece) if piece else []
-            ids = np.array([t.id for part, _ in parts for t in self.tokenizer.model.tokenize(part)], "<u4")
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
+    def _ids(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece; those of all new pieces come from one call."""
+        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(dict.fromkeys(pieces))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, "<u4")
+        return [self.known[piece] for piece in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin, with the end as last entry."""
@@ -80,7 +81,7 @@ class WordTokenizer:
         codes = words.indices.to_numpy() * 2 + first
         used, codes = np.unique(codes, return_inverse=True)
         names = words.dictionary.to_pylist()
-        table = [self._ids(names[c // 2] if c % 2 else " " + names[c // 2]) for c in used.tolist()]
+        table = self._ids([names[c // 2] if c % 2 else " " + names[c // 2] for c in used.tolist()])
         sizes = np.fromiter(map(len, table), np.int64, len(table))
         starts = np.cumsum(sizes) - sizes
         values = np.concatenate([*table, np.zeros(0, "<u4")])
@@ -94,7 +95,7 @@ class WordTokenizer:
         if len(odd) or marked.any():
             rows = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
             for i in odd.tolist():
-                rows[i] = np.concatenate([self._ids(piece) for piece in PIECES.findall(texts[i].as_py())])
+                rows[i] = np.concatenate(self._ids(PIECES.findall(texts[i].as_py())))
             for i in np.flatnonzero(marked).tolist():
                 rows[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
             ids, bounds = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
