@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics as an
+from pricelens.operators import summaries as days
 from pricelens.plans.models import market_rows, stored_wide, wide, with_star_schema
+from pricelens.session import fresh_folder, store_working_copy
 
 # The default slice offered by the dashboard example: two categories and
 # the three adult labels.
@@ -101,6 +103,19 @@ def dashboard_slices(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     return an.dashboard_slices(_frame(spark, data_dir, **chosen))
 
 
+def monthly_price_quartiles(spark: SparkSession, data_dir: str, summaries: str | None = None, **chosen) -> DataFrame:
+    """The price spread per month for every filter choice, from summaries stored under ``summaries``.
+
+    Summaries of days that changed since the last call are renewed first.
+    Without a folder, new ones are stored below the storage root.
+    """
+    folder = summaries or fresh_folder(spark, "price-summaries") + "/days"
+    frame = store_working_copy(_frame(spark, data_dir, **chosen).select("category", "gender", "effective_price_usd", "date_day"),
+                               "priced-days", partition="date_day")
+    days.refresh_summaries(frame, folder)
+    return days.monthly_price_quartiles(days.stored_summaries(spark, folder))
+
+
 # ---------------------------------------------------------------- result SQL
 
 MARKET_COMPARISON_SQL = with_star_schema("""SELECT country_code,
