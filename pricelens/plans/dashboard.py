@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics as an
 from pricelens.operators import summaries as days
-from pricelens.plans.models import market_rows, stored_wide, wide, with_star_schema
+from pricelens.plans.models import market_rows, raw_prices, stored_wide, usd_rates, wide, with_star_schema
+from pricelens.plans.warehouse import build_and_store
 from pricelens.session import fresh_folder, store_working_copy
 
 # The default slice offered by the dashboard example: two categories and
@@ -98,9 +99,16 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     return an.dashboard_kpis(_frame(spark, data_dir, **chosen))
 
 
-def dashboard_slices(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
-    """The headline numbers for every category and gender that the filters offer."""
-    return an.dashboard_slices(_frame(spark, data_dir, **chosen))
+def dashboard_slices(spark: SparkSession, data_dir: str, warehouse: str | None = None, **chosen) -> DataFrame:
+    """The headline numbers for every category and gender that the filters offer.
+
+    They come from the marts stored under ``warehouse``.  Without one, the marts
+    are stored below the storage root first.
+    """
+    if not warehouse:
+        warehouse = fresh_folder(spark, "dashboard-marts")
+        build_and_store(spark, raw_prices(spark, data_dir), usd_rates(spark, data_dir), warehouse)
+    return an.dashboard_slices(_frame(spark, data_dir, warehouse=warehouse, **chosen))
 
 
 def monthly_price_quartiles(spark: SparkSession, data_dir: str, summaries: str | None = None, **chosen) -> DataFrame:
