@@ -76,6 +76,9 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+# Tells Spark to remove a query's shuffle files when it ends, not when their last reference is collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _working_copies: list[str] = []
 
 
@@ -84,13 +87,20 @@ def store_working_copy(df: DataFrame, name: str, partition: str | None = None) -
 
     Later steps read the copy instead of recomputing ``df``, and a lost
     executor costs a re-read only.  The copy is removed when this Python
-    process ends, so results that depend on it stay readable until then.
+    process ends, so results that depend on it stay readable until then.  The
+    shuffle files behind it are of no more use and are removed at once.
     """
     folder = fresh_folder(df.sparkSession, name)
     if not _working_copies:
         atexit.register(_remove_working_copies)
     _working_copies.append(folder)
-    (df.write.partitionBy(partition) if partition else df.write).parquet(f"{folder}/rows")
+    conf = df.sparkSession.conf
+    cleanup = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        (df.write.partitionBy(partition) if partition else df.write).parquet(f"{folder}/rows")
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if cleanup is None else conf.set(SHUFFLE_CLEANUP, cleanup)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
