@@ -45,11 +45,13 @@ def components(links: DataFrame) -> DataFrame:
         edges = store_working_copy(edges, "links")
 
 
-def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int = 0) -> DataFrame:
     """Group ids that share a key and are confirmed to be alike, as ``components`` does.
 
     ``keys`` holds one id and the columns of a key in each row.  ``confirm``
     takes distinct pairs (a, b) with a < b and returns those that are links.
+    If alike ids have similar sizes, ``keys`` can hold a size as well; pairs whose
+    smaller size is below ``percent`` of the larger one are then never formed.
 
     Each id is first compared with one partner only, the smallest id it shares
     a key with, which joins large groups of copies without forming their pairs.
@@ -58,17 +60,18 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     even then in different groups are all compared, so no link between groups
     is lost.
     """
-    key = [name for name in keys.columns if name != "id"]
+    key = [name for name in keys.columns if name not in ("id", "size")]
+    size = [name for name in keys.columns if name == "size"]
 
     def still_mixed(grouped: DataFrame) -> DataFrame:
         """The rows of keys that hold several groups, with the first and last (component, id) of the key."""
         member = F.struct("component", "id")
         ends = (grouped.groupBy(*key).agg(F.min(member).alias("low"), F.max(member).alias("high"))
                 .filter("low.component < high.component"))
-        return store_working_copy(grouped.select(*key, "id", "component").join(ends, key), "shared-keys")
+        return store_working_copy(grouped.select(*key, "id", *size, "component").join(ends, key), "shared-keys")
 
     def regroup(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        return (rows.select(*key, "id").join(groups, "id", "left")
+        return (rows.select(*key, "id", *size).join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
 
     def ordered(a: str, b: str) -> list:
@@ -84,7 +87,9 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     groups = components(groups.union(store_working_copy(confirm(second), "second-links")))
 
     shared = still_mixed(regroup(shared, groups))
-    other = shared.select(*key, F.col("id").alias("other_id"), F.col("component").alias("other"))
-    rest = (shared.join(other, key).filter("component < other").select(*ordered("id", "other_id")).distinct()
+    other = shared.select(*key, F.col("id").alias("other_id"), F.col("component").alias("other"),
+                          *[F.col(name).alias("other_size") for name in size])
+    similar = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size") if size else F.lit(True)
+    rest = (shared.join(other, key).filter(similar & (F.col("component") < F.col("other"))).select(*ordered("id", "other_id")).distinct()
             .join(first.union(second), ["a", "b"], "left_anti"))
     return components(groups.union(confirm(rest)))
