@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -53,37 +54,47 @@ def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame], pe
     If alike ids have similar sizes, ``keys`` can hold a size as well; pairs whose
     smaller size is below ``percent`` of the larger one are then never formed.
 
-    Each id is first compared with one partner only, the smallest id it shares
-    a key with, which joins large groups of copies without forming their pairs.
-    Under keys that still hold several groups, each id is then compared with an
-    id of the first and one of the last group.  Ids that share a key and are
-    even then in different groups are all compared, so no link between groups
-    is lost.
+    Each id is first compared with one partner only.  Every key proposes, for ids
+    of about one size, the id that shares most keys with any other: in a group of
+    altered copies that is the least altered one, and most others are alike to
+    it.  The partner is the id that most keys propose, so large groups are joined
+    without forming their pairs.  Under keys that still hold several groups, each
+    id is then compared with such an id of the first and of the last group.  Ids
+    that share a key and are even then in different groups are all compared, so
+    no link between groups is lost.
     """
     key = [name for name in keys.columns if name not in ("id", "size")]
     size = [name for name in keys.columns if name == "size"]
+    near = F.floor(F.log("size") / math.log(100 / percent)) if size and 0 < percent < 100 else F.lit(0)
 
     def still_mixed(grouped: DataFrame) -> DataFrame:
-        """The rows of keys that hold several groups, with the first and last (component, id) of the key."""
-        member = F.struct("component", "id")
-        ends = (grouped.groupBy(*key).agg(F.min(member).alias("low"), F.max(member).alias("high"))
-                .filter("low.component < high.component"))
-        return store_working_copy(grouped.select(*key, "id", *size, "component").join(ends, key), "shared-keys")
+        """The rows of keys that hold several groups."""
+        mixed = (grouped.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low < high").select(*key))
+        return store_working_copy(grouped.join(mixed, key), "shared-keys")
 
     def regroup(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        return (rows.select(*key, "id", *size).join(groups, "id", "left")
+        return (rows.drop("component").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
 
     def ordered(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     shared = still_mixed(keys.withColumn("component", F.col("id")))
-    first = shared.groupBy("id").agg(F.min("low.id").alias("low")).filter("low < id").select(*ordered("low", "id"))
+    shared = shared.join(shared.groupBy("id").agg(F.count("*").alias("degree")), "id").withColumn("near", near)
+    best = shared.groupBy(*key, "near").agg(F.max(F.struct("degree", "id")).alias("best"))
+    first = (shared.join(best, [*key, "near"]).groupBy("id").agg(F.mode("best.id", True).alias("best")).filter("best <> id")
+             .select(*ordered("id", "best")).distinct())
+    first = store_working_copy(first, "first-pairs")
     groups = components(store_working_copy(confirm(first), "first-links"))
 
     shared = still_mixed(regroup(shared, groups))
-    second = (shared.filter("component > low.component").select(*ordered("id", "low.id"))
-              .union(shared.filter("component < high.component").select(*ordered("id", "high.id"))).distinct())
+    ends = shared.groupBy(*key, "near").agg(F.min(F.struct("component", -F.col("degree"), "id")).alias("low"),
+                                            F.max(F.struct("component", "degree", "id")).alias("high"))
+    ends = shared.join(ends.filter("low.component < high.component"), [*key, "near"])
+    second = (ends.filter("component > low.component").select(*ordered("id", "low.id"))
+              .union(ends.filter("component < high.component").select(*ordered("id", "high.id"))).distinct())
+    second = store_working_copy(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
     groups = components(groups.union(store_working_copy(confirm(second), "second-links")))
 
     shared = still_mixed(regroup(shared, groups))
