@@ -247,6 +247,19 @@ def test_pairs_with_distant_signatures_are_compared(spark):
     assert {(row.doc_id, row.component_id) for row in found} == {(1, 1), (2, 1)}
 
 
+def test_documents_that_share_half_their_text_are_not_paired(spark, monkeypatch):
+    """All 120 documents share a passage, which is too little to be alike; only a copy with one more word is."""
+    passage = " ".join(f"shared{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(50)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"{texts[7]} more"])), "doc_id long, text string")
+    counts, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed",
+                        lambda pairs, *rest: counts.append(pairs.count()) or confirmed(pairs, *rest))
+    groups = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {i: 7 if i == 120 else i for i in range(121)}
+    assert sum(counts) < 5 * len(groups)
+
+
 def test_templates_of_a_section_are_found_on_large_hosts(spark):
     """On 400 pages, a box on 30 of them is a template and a list that 8 pages quote is not."""
     box, quote = "<div>Our offers</div>", "<ul><li>Quoted list</ul>"
