@@ -6,12 +6,14 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm import (byte_bpe, decontamination, embedding_duplicates, language, line_dedup, near_duplicates,
                            personal_data, secrets, token_files, web_pages)
 from pricelens.llm.components import components
+from pricelens.llm.words import word_hashes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -183,6 +185,15 @@ def test_unrelated_lines_of_common_words_stay(spark):
     assert not repeats & set(range(len(lines))) and len(repeats) > 10
 
 
+def test_words_are_counted_in_every_line(spark):
+    """Each of 40 lines has a word of its own and the word that all share."""
+    lines = spark.createDataFrame([(i, f"shared own{i}") for i in range(40)], "id long, line string")
+    levels = line_dedup._commonness(lines)
+    words, _ = word_hashes(pa.array([" ".join(["shared", *[f"own{i}" for i in range(40)]])]), line_dedup.SPACE)
+    found = levels[(words >> np.uint64(64 - line_dedup.COUNT_BITS)).astype(np.int64)]
+    assert found[0] == 5 and found[1:].min() >= 1
+
+
 def test_every_line_with_few_changed_words_is_found(spark):
     """Up to a fifth of the words replaced, left out or added, in lines of 5 to 60 words."""
     random = np.random.default_rng(8)
