@@ -21,6 +21,12 @@ def test_staging_has_no_python_udf_and_a_partial_group_limit(spark, small_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_rows_move_through_staging_without_hashed_keys(spark, small_dir):
+    staging = models.stg_prices(raw_prices(spark, small_dir), usd_rates(spark, small_dir))
+    before_shuffle = _plan(staging).rsplit("WindowGroupLimit", 1)[-1]
+    assert "FileScan" in before_shuffle and "AS price_id" not in before_shuffle
+
+
 def test_flagship_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(dashboard.market_comparison(spark, small_dir))
     assert "discount_pct" not in plan and "available_size_count" not in plan
