@@ -27,6 +27,14 @@ def test_rows_move_through_staging_without_hashed_keys(spark, small_dir):
     assert "FileScan" in before_shuffle and "AS price_id" not in before_shuffle
 
 
+def test_dashboard_frame_stores_staging_without_hashed_keys(spark, small_dir, monkeypatch):
+    from pricelens.plans import models as plans
+    stored, store = [], plans.store_working_copy
+    monkeypatch.setattr(plans, "store_working_copy", lambda df, name: stored.append(df.columns) or store(df, name))
+    plans.wide(spark, small_dir)
+    assert len(stored) == 1 and "price_id" not in stored[0]
+
+
 def test_flagship_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(dashboard.market_comparison(spark, small_dir))
     assert "discount_pct" not in plan and "available_size_count" not in plan
