@@ -27,6 +27,12 @@ def test_rows_move_through_staging_without_hashed_keys(spark, small_dir):
     assert "FileScan" in before_shuffle and "AS price_id" not in before_shuffle
 
 
+def test_fact_rows_are_dealt_out_without_hashed_keys(spark, small_dir):
+    staging = models.stg_prices(raw_prices(spark, small_dir), usd_rates(spark, small_dir))
+    before_shuffle = _plan(models.fct_daily_prices(models.dealt_by_fact_keys(staging))).split("Exchange rangepartitioning", 1)[1]
+    assert "AS fact_key" not in before_shuffle and "AS product_key" not in before_shuffle
+
+
 def test_dashboard_frame_stores_staging_without_hashed_keys(spark, small_dir, monkeypatch):
     from pricelens.plans import models as plans
     stored, store = [], plans.store_working_copy
