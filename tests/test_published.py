@@ -17,6 +17,8 @@ def test_later_sessions_see_appended_rows(spark, small_dir, odd_dir, scratch):
         publish_staging_view(spark, f"{database}.raw", f"{database}.rates", f"{database}.stg_prices").count()
         raw.where("record_source is distinct from 'scraper_v2'").write.insertInto(f"{database}.raw")
         seen = spark.newSession().table(f"{database}.stg_prices")
+        before_shuffle = seen._jdf.queryExecution().executedPlan().toString().rsplit("WindowGroupLimit", 1)[-1]
+        assert "FileScan" in before_shuffle and "AS price_id" not in before_shuffle
         wanted = stg(spark, folder)
         assert seen.schema.simpleString() == wanted.schema.simpleString()
         assert sorted(map(repr, seen.collect())) == sorted(map(repr, wanted.collect()))
