@@ -250,6 +250,16 @@ def test_texts_in_an_unlabelled_language_are_rejected(spark):
     assert {row.lang: row["count"] for row in kept.groupBy("lang").count().collect()} == {"aa": 40, "bb": 40}
 
 
+def test_all_texts_teach_the_language_model(spark):
+    """Each of 600 texts of an invented language has a word of its own, which the model must know afterwards."""
+    letters = "bcdfghjklmnpqrstvwxz"
+    own = [f"{letters[i % 20]}{letters[i // 20 % 20]}{letters[i // 400]}" for i in range(600)]
+    rows = [(" ".join([word] * 40), "aa") for word in own] + [(f"oua{i} eio uoa", "bb") for i in range(600)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    taught = [word for word in own if not model.strange([" ".join([word] * 40)])[0][0]]
+    assert len(taught) > 0.7 * len(own)
+
+
 def test_pairs_with_distant_signatures_are_compared(spark):
     """Four of five words are shared, but by chance 16 of the 32 signature values differ."""
     words = " ".join(f"{letter}4630" for letter in "abcd")
