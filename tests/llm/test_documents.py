@@ -4,6 +4,8 @@ import hashlib
 import os
 import re
 import string
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -295,3 +297,16 @@ def test_links_count_in_either_direction(spark):
     """Column names of the result may serve as names of the links, whichever id comes first."""
     links = spark.createDataFrame([(1, 2), (3, 2), (5, 5), (None, 1), (8, 9)], "id long, component long")
     assert {tuple(row) for row in components(links).collect()} == {(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)}
+
+
+def test_long_columns_are_encoded_in_small_parts(tokenizers):
+    """Token ids of few texts are held at once, and a known word takes little room."""
+    with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = SimpleNamespace(value=file.read())
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["some words " * 10_000] * 40})
+    parts = list(byte_bpe._encode_column(ranks, "text")(iter([batch])))
+    assert sum(part.num_rows for part in parts) == 40 and max(part.num_rows for part in parts) <= 10
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    words.encode(pa.array(["a few plain words"]))
+    assert len(words.known) == 4 and max(map(sys.getsizeof, words.known.values())) < 64
