@@ -56,6 +56,23 @@ def test_folder_ingest_names_tables_by_lower_case_stem(spark, scratch):
     assert [tuple(r) for r in spark.table("raw_test.feed_us").collect()] == [("Z", "EUR")]
 
 
+def test_folder_ingest_runs_no_job_for_each_file(spark, scratch):
+    folder, tracker = os.path.join(scratch, "feeds"), spark.sparkContext.statusTracker()
+    os.makedirs(folder)
+    for i in range(40):
+        _write(folder, f"feed_{i}.csv", f"sku,currency\nA{i},USD\n")
+    before = len(tracker.getJobIdsForGroup(None))
+    report = rc.ingest_folder(spark, folder, "many", os.path.join(scratch, "db")).collect()
+    assert len(report) == 40 and len(tracker.getJobIdsForGroup(None)) - before < 20
+    assert spark.table("many.feed_7").collect() == [("A7", "USD")]
+    # A file that has lost its rows empties its table, and others stay.
+    _write(folder, "feed_7.csv", "sku,currency\n")
+    report = {row.table_name: row.n_rows for row in rc.ingest_folder(spark, folder, "many", os.path.join(scratch, "db")).collect()}
+    assert report["feed_7"] == 0 and sum(report.values()) == 39
+    assert spark.table("many.feed_7").collect() == [] and spark.table("many.feed_8").count() == 1
+    assert rc.read_raw_tables(spark, folder, "many", ["sku"]).count() == 39
+
+
 def test_csv_round_trip_keeps_padding_and_empty_strings(spark, scratch):
     rows = [(" a ", "", None), ('x"y', "1,2", "line\nbreak")]
     df = spark.createDataFrame(rows, "sku string, currency string, record_source string")
