@@ -111,3 +111,13 @@ def test_historic_rates_join_by_currency_and_day(spark, small_dir):
     join = next(line for line in plan.splitlines() if "HashJoin" in line and "currency_code" in line)
     keys = re.findall(r"\[(.*?)\], \[(.*?)\], LeftOuter", join)[0]
     assert "currency_code" in keys[1] and "day" in keys[1] and join.rstrip().endswith("false")     # no further condition
+
+
+def test_tasks_that_sort_raw_prices_read_small_parts(spark, small_dir, monkeypatch):
+    from pricelens.plans import models as plans
+    limit, store, seen = "spark.sql.files.maxPartitionBytes", plans.store_working_copy, []
+    monkeypatch.setattr(plans, "store_working_copy", lambda df, name: seen.append(spark.conf.get(limit)) or store(df, name))
+    before = spark.conf.get(limit)
+    plans.wide(spark, small_dir)
+    plans.stored_stg(spark, small_dir)
+    assert seen == [str(16 << 20)] * 2 and spark.conf.get(limit) == before
