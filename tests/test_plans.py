@@ -121,3 +121,11 @@ def test_tasks_that_sort_raw_prices_read_small_parts(spark, small_dir, monkeypat
     plans.wide(spark, small_dir)
     plans.stored_stg(spark, small_dir)
     assert seen == [str(16 << 20)] * 2 and spark.conf.get(limit) == before
+
+
+def test_a_warehouse_build_sorts_raw_prices_in_small_parts(spark, small_dir, scratch, monkeypatch):
+    from pricelens.plans import warehouse
+    limit, store, seen = "spark.sql.files.maxPartitionBytes", warehouse.materialize_table, {}
+    monkeypatch.setattr(warehouse, "materialize_table", lambda df, path: seen.update({path: spark.conf.get(limit)}) or store(df, path))
+    warehouse.build_and_store(spark, raw_prices(spark, small_dir), usd_rates(spark, small_dir), scratch)
+    assert seen[f"{scratch}/_staging_snapshot"] == str(16 << 20) and seen[f"{scratch}/dim_product"] == spark.conf.get(limit)
